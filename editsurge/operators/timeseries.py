@@ -96,9 +96,8 @@ def rolling_cov_corr(panel: DataFrame, x: str, y: str | None = None, n: int = 6,
     ready = F.col("t") >= n - 1
     df = df.withColumn("_sxy", sxy).withColumn("_sxx", sxx).withColumn("_syy", syy)
     cov = F.col("_sxy") / (n - 1)
-    corr = F.when((F.col("_sxx") > 0) & (F.col("_syy") > 0),
-                  F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")))
-    corr = F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))
+    raw = F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))
+    corr = F.when((F.col("_sxx") > 0) & (F.col("_syy") > 0), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
     df = df.withColumn(cov_name, F.when(ready, cov)).withColumn(corr_name, F.when(ready, corr))
     return df.drop("_w", "_mx", "_my", "_sxy", "_sxx", "_syy")
 
@@ -140,7 +139,7 @@ def ewm_columns(panel: DataFrame, x: str, y: str | None = None, span: int = 6, k
     idle_w = V1 - WA
     df = df.withColumn("_mx", _sum(w, lambda e: wexp(e) * e["x"]) / V1)
     mx = F.col("_mx")
-    bias = V1 * V1 / (V1 * V1 - V2)
+    bias = F.try_divide(V1 * V1, V1 * V1 - V2)
     vx = (_sum(w, lambda e: wexp(e) * (e["x"] - mx) * (e["x"] - mx)) + idle_w * mx * mx) / V1 * bias
     ready = F.col("t") >= span - 1
     df = df.withColumn("_vx", F.greatest(vx, F.lit(0.0)))

@@ -52,9 +52,32 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(t):
+    # Non-float values first so that tiny float differences never reorder rows.
+    exact = tuple((x is None, str(type(x)), x if x is not None else 0) for x in t if not isinstance(x, float))
+    approx = tuple((x is None, x if x is not None else 0) for x in t if isinstance(x, float) or x is None)
+    return exact + approx
+
+
 def rows(records, columns) -> list[tuple]:
     out = [tuple(_norm_value(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    return sorted(out, key=_sort_key)
+
+
+def _close(x, y, tol=2e-6) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= tol * max(1.0, abs(x), abs(y))
+    if isinstance(x, float) and isinstance(y, int) and not isinstance(y, bool):
+        return abs(x - y) <= tol * max(1.0, abs(x))
+    if isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+        return abs(x - y) <= tol * max(1.0, abs(y))
+    return x == y
+
+
+def same(a: list[tuple], b: list[tuple], tol: float = 2e-6) -> bool:
+    if len(a) != len(b):
+        return False
+    return all(len(r) == len(q) and all(_close(x, y, tol) for x, y in zip(r, q)) for r, q in zip(a, b))
 
 
 def spark_rows(df, columns=None):
