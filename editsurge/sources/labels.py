@@ -45,7 +45,9 @@ def write_label_sheet(df: DataFrame, path: str) -> None:
 
 def read_label_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read a sheet written by ``write_label_sheet`` (or by hand in the same layout)."""
-    opts = {**_CSV, "emptyValue": "", "enforceSchema": "false"}
+    # Unquoted empty fields come back as null from the parser itself; a null marker that
+    # never occurs keeps quoted empty text ("") as ''.
+    opts = {**_CSV, "emptyValue": "", "nullValue": "\u0000", "enforceSchema": "false"}
     raw = spark.read.options(**opts).schema(SHEET_SCHEMA).csv(path)
     return raw.withColumnsRenamed({CLASS_HEADER: "label", SECOND_CLASS_HEADER: "second_class",
                                    COMMENT_HEADER: "comment"})
