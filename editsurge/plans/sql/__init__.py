@@ -18,6 +18,8 @@ def load(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text()
     if "{{features}}" in text:
         text = text.replace("{{features}}", (_HERE / "_features.sql").read_text().strip())
+    if "{{cv}}" in text:
+        text = text.replace("{{cv}}", (_HERE / "_cv.sql").read_text().strip())
     if "{{ctes}}" in text:
         text = text.replace("{{ctes}}", (_HERE / "_ctes.sql").read_text().strip())
     return text
