@@ -20,6 +20,8 @@ def load(name: str) -> str:
         text = text.replace("{{features}}", (_HERE / "_features.sql").read_text().strip())
     if "{{feeds}}" in text:
         text = text.replace("{{feeds}}", (_HERE / "_feeds.sql").read_text().strip())
+    if "{{dump}}" in text:
+        text = text.replace("{{dump}}", (_HERE / "_dump.sql").read_text().strip())
     if "{{cv}}" in text:
         text = text.replace("{{cv}}", (_HERE / "_cv.sql").read_text().strip())
     if "{{ctes}}" in text:
