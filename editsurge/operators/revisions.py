@@ -72,11 +72,13 @@ def drop_exact_repeats(df: DataFrame, keep: list[str] | None = None) -> DataFram
 
     Rows are compared through a SHA-256 fingerprint of the whole row, so the shuffle
     carries only the kept columns and a 32-byte key instead of every column of the table.
+    The kept columns are a function of the row, so grouping on them plus the fingerprint
+    is grouping on the row; it runs as a hash aggregate with a map-side partial step.
     """
     cols = df.columns
     fp = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
     keep = keep or cols
-    return df.select(*keep, fp.alias("_row_fp")).dropDuplicates(["_row_fp"]).drop("_row_fp")
+    return df.select(*keep, fp.alias("_row_fp")).distinct().drop("_row_fp")
 
 
 def article_revisions(history: DataFrame, start=None, end=None,

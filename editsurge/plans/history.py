@@ -151,3 +151,20 @@ def hourly_lags_slopes(spark: SparkSession, tables: str) -> DataFrame:
     p = ts.lags_and_slopes(_indexed_panel(spark, tables), "rev_cnt", ks=range(1, 7))
     cols = [f"count_{k}hr_lag" for k in range(1, 7)] + [f"count_{k}hr_slope" for k in range(1, 7)]
     return p.select("page_title", "event_timestamp", *cols)
+
+
+def page_hour_profile(spark: SparkSession, tables: str, min_edits: int = C.MIN_EDITS,
+                      min_users: int = C.MIN_USERS) -> DataFrame:
+    """Which pages were busy in which hours, how bursty and how concentrated the editing
+    was: the page panel with its ten-minute burst, its share of the hour's edits and a hot
+    flag. One row per active page-hour of the month."""
+    revs = month_revisions(spark, tables)
+    panel = act.page_activity(act.page_user_activity(revs))
+    burst = act.max_burst(act.minute_counts(revs), C.BURST_WIDTH)
+    g = act.global_activity(revs)
+    out = (panel.join(burst, ["page_title", "event_timestamp"], "inner")
+           .join(F.broadcast(g.select("event_timestamp", "rev_vol")), "event_timestamp"))
+    hot = (F.col("rev_cnt") >= min_edits) & (F.col("user_cnt") >= min_users)
+    return out.select("event_timestamp", "page_title", "rev_cnt", "user_cnt", "user_ent", "max_cnt_user",
+                      "max_burst_cur", (F.col("rev_cnt") / F.col("rev_vol")).alias("page_share"),
+                      hot.alias("is_hot"))

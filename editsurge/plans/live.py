@@ -185,3 +185,45 @@ def enrich_hot_pages(spark: SparkSession, tables: str) -> DataFrame:
     first = live_panel(spark, tables).first_hot().select("page_title", "event_timestamp")
     out = fd.enrich_pages(first, read_table(spark, tables, "page_meta"), C.WIKI_BASE)
     return out.select("page_title", "title", "description", "thumbnail", "url", "event_timestamp")
+
+
+def retain_feeds(spark: SparkSession, tables: str, now: str, hours: int, out_dir: str,
+                 domain: str = C.WIKI_DOMAIN) -> dict:
+    """Land the three feeds, apply the retention, write the retained tables and return them."""
+    cutoff = utc_literal(now) - F.expr(f"INTERVAL {hours} HOURS")
+    out = {}
+    for f in sf.FEEDS:
+        kept = fd.expire_events(landed_feed(spark, tables, f, domain), sf.EVENT_TIME[f], cutoff)
+        kept.write.mode("overwrite").parquet(f"{out_dir}/{f}")
+        out[f] = spark.read.parquet(f"{out_dir}/{f}")
+    return out
+
+
+def score_landed(spark: SparkSession, landed: dict, page_meta: DataFrame, model, now: str,
+                 hours: int = C.HORIZON_HOURS, min_warmup: int = C.WINDOW - 1) -> DataFrame:
+    """Score the pages that turned hot in the horizon and enrich them as items."""
+    revs = live_revisions_from(landed[sf.REVISION_CREATE], landed[sf.TAGS_CHANGE], landed[sf.RECENTCHANGE],
+                               now, hours)
+    lp = LivePanel(revs)
+    first = lp.first_hot().where(F.col("hour_index") >= min_warmup).select("page_title", "event_timestamp")
+    scored = model.transform(lp.features()).select("page_title", "event_timestamp", "prediction")
+    rows = first.join(scored, ["page_title", "event_timestamp"], "inner")
+    return fd.enrich_pages(rows, page_meta, C.WIKI_BASE)
+
+
+def score_recent_pages(spark: SparkSession, tables: str, now: str = C.LIVE_NOW, hours: int = C.HORIZON_HOURS,
+                       model_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Expire, assemble, score with the saved random forest and publish one item per page.
+
+    Returns the items as read back from the written JSON.
+    """
+    from editsurge.ml.models import load_model
+    from editsurge.plans.models import saved_model_path
+    from editsurge.sources.items import read_items, write_items
+
+    out_dir = out_dir or fresh_dir(spark, "items")
+    model = load_model(spark, model_path or saved_model_path(spark, tables))
+    landed = retain_feeds(spark, tables, now, hours, f"{out_dir}/retained")
+    items = score_landed(spark, landed, read_table(spark, tables, "page_meta"), model, now, hours)
+    write_items(items, f"{out_dir}/items")
+    return read_items(spark, f"{out_dir}/items")

@@ -14,7 +14,7 @@ from editsurge.operators import timeseries as ts
 from editsurge.operators.features import FEATURES, assemble_features, compress_features, finalize_features
 from editsurge.plans import config as C
 from editsurge.plans.history import all_time_revisions, month_revisions, page_hour_counts
-from editsurge.session import fresh_dir
+from editsurge.session import fresh_dir, materialize
 from editsurge.sources import featureset as fs
 from editsurge.sources import labels as sheets
 from editsurge.sources.tables import read_table
@@ -188,9 +188,9 @@ def time_series_folds(spark: SparkSession, tables: str, k: int = 5) -> DataFrame
 
 
 def _scaled(spark: SparkSession, tables: str, method: str) -> DataFrame:
-    comp = compressed_training_features(spark, tables)
+    comp = materialize(compressed_training_features(spark, tables), "training-set")
     part = splits.holdout_split(comp.select("sheet_row", "event_timestamp", "page_title")).select("sheet_row", "split")
-    rows = comp.join(part, "sheet_row").cache()
+    rows = materialize(comp.join(part, "sheet_row"), "training-split")
     train = rows.where(F.col("split") == "train")
     if method == "standard":
         out = scaling.standard_scale(rows, FEATURES, train)

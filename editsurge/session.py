@@ -63,3 +63,16 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
 def stable_dir(spark: SparkSession, kind: str, key: str) -> str:
     """A folder of the work root that is the same for the same key, for reusable artefacts."""
     return f"{work_root(spark)}/{kind}/{key}"
+
+
+def materialize(df, kind: str):
+    """Write ``df`` as a Parquet table in a fresh folder of the work root and read it back.
+
+    Cuts the lineage (and the plan the optimizer has to reason about) of a table that is
+    read many times, such as a training set inside a model search; a lost executor then
+    re-reads the table instead of recomputing its whole history.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, kind)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -50,7 +50,8 @@ DUMP_COLUMNS = [
 N_FIELDS = len(DUMP_COLUMNS)
 FIELD_INDEX = {name: i for i, (name, _) in enumerate(DUMP_COLUMNS)}
 
-DUMP_SCHEMA = T.StructType([T.StructField(n, T._parse_datatype_string(t)) for n, t in DUMP_COLUMNS])
+_TYPES = {S: T.StringType(), L: T.LongType(), I: T.IntegerType(), B: T.BooleanType(), TS: T.TimestampType()}
+DUMP_SCHEMA = T.StructType([T.StructField(n, _TYPES[t]) for n, t in DUMP_COLUMNS])
 
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 INTEGER_PATTERN = r"^[+-]?\d+$"
