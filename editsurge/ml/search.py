@@ -74,7 +74,7 @@ def role_tables(rows: DataFrame, folds: DataFrame, k: int):
 
 
 def grid_search(train_rows: DataFrame, test_rows: DataFrame | None, family: str, grid: list[dict], fold_tables,
-                metric: str, seed: int, parallelism: int = 8) -> SearchResult:
+                metric: str, seed: int, parallelism: int = 16) -> SearchResult:
     """Fit every grid point on every fold's training rows, score its test rows with all six
     metrics, rank the grid points by the fold mean of ``metric`` (ties to the earlier
     point), refit the best on all training rows and score the held-out rows."""
