@@ -12,6 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editsurge.functions.time import utc_format, utc_literal
 from editsurge.plans import config as C
 from editsurge.session import fresh_dir
 from editsurge.sources import feeds as sf
@@ -60,12 +61,10 @@ def resume_feed_after_restart(spark: SparkSession, tables: str, now: str = C.LIV
     """Land the revision-create feed from a 16-hour backfill, stopping the query after a
     trigger and restarting it from its checkpoint ``stops`` times before running it to
     the end. The landed table holds every kept message once."""
-    from editsurge.functions.time import utc_literal
-
     root = fresh_dir(spark, "resume")
     src = _replay(spark, tables, sf.REVISION_CREATE, root, files=12)
-    since = spark.range(1).select((utc_literal(now) - F.expr(f"INTERVAL {backfill_hours} HOURS"))
-                                  .cast("string")).first()[0]
+    cutoff = utc_literal(now) - F.expr(f"INTERVAL {backfill_hours} HOURS")
+    since = spark.range(1).select(utc_format(cutoff, "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
     table, ckpt = f"{root}/table", f"{root}/checkpoint"
     for _ in range(stops):
         q = landing.start_landing(spark, src, sf.REVISION_CREATE, table, ckpt, C.WIKI_DOMAIN,
@@ -128,8 +127,12 @@ def stream_rescore_horizon(spark: SparkSession, tables: str, hours: int = C.HORI
             if not landing._exists(spark, path):
                 return
             landed[f] = spark.read.parquet(path)
-        latest = max(landed[f].agg(F.max("meta_dt")).first()[0] or 0 for f in sf.FEEDS if True)
-        now = spark.range(1).select(F.lit(latest).cast("string")).first()[0]
+        latest = landed[sf.FEEDS[0]].select("meta_dt")
+        for f in sf.FEEDS[1:]:
+            latest = latest.unionByName(landed[f].select("meta_dt"))
+        now = latest.agg(utc_format(F.max("meta_dt"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        if now is None:
+            return
         items = score_landed(spark, landed, page_meta, model, now, hours)
         write_items(items, f"{items_dir}/{batch_id:09d}")
         write_items(read_items(spark, f"{items_dir}/{batch_id:09d}"), f"{root}/published")
