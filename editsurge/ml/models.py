@@ -63,24 +63,37 @@ class Model:
         return None
 
 
+_TREE_CLASSES = {"random_forest": "org.apache.spark.ml.classification.RandomForestClassificationModel",
+                 "boosted_trees": "org.apache.spark.ml.classification.GBTClassificationModel"}
+
+
 class TreeModel(Model):
-    def __init__(self, pipeline: PipelineModel, family: str, features=FEATURES):
+    """An MLlib tree ensemble held by its JVM handle.
+
+    The estimator is fitted on its JVM side and the fitted model is kept as the JVM
+    object: PySpark's Python model wrapper builds one Python object per tree when it is
+    created, which costs seconds per fit for large forests and would dominate a search.
+    """
+
+    def __init__(self, jmodel, family: str, features=FEATURES):
         super().__init__(features)
-        self.pipeline = pipeline
+        self.jmodel = jmodel
         self.family = family
+        self.assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
 
     def transform(self, df: DataFrame) -> DataFrame:
-        out = self.pipeline.transform(_numeric(df, self.features))
+        assembled = self.assembler.transform(_numeric(df, self.features))
+        out = DataFrame(self.jmodel.transform(assembled._jdf), df.sparkSession)
         p = vector_to_array(F.col("probability"))[1]
         return (out.withColumn("probability", p).withColumn("prediction", F.col("prediction").cast("int"))
                 .withColumn("logit", _logit_from_probability(F.col("probability")))
                 .drop("features", "rawPrediction"))
 
     def _save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.jmodel.write().overwrite().save(f"{path}/model")
 
     def feature_importances(self):
-        return list(self.pipeline.stages[-1].featureImportances.toArray())
+        return list(self.jmodel.featureImportances().toArray())
 
 
 def _fit_trees(train: DataFrame, family: str, params: dict, seed: int, features=FEATURES) -> TreeModel:
@@ -93,8 +106,8 @@ def _fit_trees(train: DataFrame, family: str, params: dict, seed: int, features=
         clf = GBTClassifier(labelCol="target", featuresCol="features", seed=seed,
                             maxDepth=int(params.get("max_depth", 3)), maxIter=int(params.get("n_estimators", 100)),
                             stepSize=float(params.get("learning_rate", 0.3)))
-    data = _numeric(train, features).withColumn("target", F.col("target").cast("double"))
-    return TreeModel(Pipeline(stages=[assembler, clf]).fit(data), family, features)
+    data = assembler.transform(_numeric(train, features).withColumn("target", F.col("target").cast("double")))
+    return TreeModel(clf._fit_java(data), family, features)
 
 
 class ScaledModel(Model):
@@ -202,7 +215,11 @@ def load_model(spark: SparkSession, path: str) -> Model:
     meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
     family, features = meta["family"], meta["features"]
     if family in ("random_forest", "boosted_trees"):
-        return TreeModel(PipelineModel.load(f"{path}/pipeline"), family, features)
+        jvm = spark.sparkContext._jvm
+        cls = jvm
+        for part in _TREE_CLASSES[family].split("."):
+            cls = getattr(cls, part)
+        return TreeModel(cls.load(f"{path}/model"), family, features)
     if family == "linear_svc":
         return LinearSVCModel(meta["center"], meta["scale"], meta["weights"], features)
     if family == "mlp":

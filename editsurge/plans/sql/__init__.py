@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, for DuckDB over the same tables registered as views.
+"""Expected-result SQL for the jobs, for DuckDB over the same tables registered as views.
 
 Each ``<query>.sql`` states what the query of the same name returns, written directly
 from the definitions (dense grids, plain window frames) rather than from the Spark plan,

@@ -88,9 +88,13 @@ def stream_hot_pages(spark: SparkSession, tables: str, lateness: str = "4 hours"
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     emitted = spark.read.schema("hour timestamp, page_title string, rev_cnt long, user_cnt long").parquet(out)
-    # At the end of the input every open hour is final: add the cells not yet emitted.
+    # At the end of the input every open hour is final: compute the hours the watermark
+    # has not closed yet with the batch twin of the aggregation, and add them.
     batch_rows = sf.land_rows(read_table(spark, tables, sf.FEED_TABLES[sf.REVISION_CREATE]),
                               sf.REVISION_CREATE, C.WIKI_DOMAIN).dropDuplicates(["meta_id"])
+    watermark = ((q.lastProgress or {}).get("eventTime") or {}).get("watermark")
+    if watermark:
+        batch_rows = batch_rows.where(F.col("rev_timestamp") >= landing.hour_floor(F.lit(watermark).cast("timestamp")))
     rest = hot_cells.hot_cells_batch(batch_rows, C.MIN_EDITS, C.MIN_USERS).join(
         emitted.select("hour", "page_title"), ["hour", "page_title"], "left_anti")
     rest.write.mode("append").parquet(out)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns what the SQL returns, on the smallest tables
+"""Every job that has expected-result SQL returns what the SQL returns, on the smallest tables
 and on the copy with nulls, repeated rows and repeated keys."""
 
 import os
