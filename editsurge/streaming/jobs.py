@@ -97,8 +97,10 @@ def stream_hot_pages(spark: SparkSession, tables: str, lateness: str = "4 hours"
         batch_rows = batch_rows.where(F.col("rev_timestamp") >= landing.hour_floor(F.lit(watermark).cast("timestamp")))
     rest = hot_cells.hot_cells_batch(batch_rows, C.MIN_EDITS, C.MIN_USERS).join(
         emitted.select("hour", "page_title"), ["hour", "page_title"], "left_anti")
-    rest.write.mode("append").parquet(out)
-    return spark.read.parquet(out).select(*hot_cells.HOT_COLUMNS)
+    # The stream's sink lists its files in its own log, so the final cells get their own folder.
+    rest.write.mode("overwrite").parquet(f"{root}/hot_final")
+    final = spark.read.parquet(f"{root}/hot_final").select(*hot_cells.HOT_COLUMNS)
+    return emitted.select(*hot_cells.HOT_COLUMNS).unionByName(final)
 
 
 def stream_rescore_horizon(spark: SparkSession, tables: str, hours: int = C.HORIZON_HOURS) -> DataFrame:
