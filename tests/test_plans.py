@@ -6,7 +6,8 @@ from editsurge.plans import history, live, training_set
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def _folder():
