@@ -67,18 +67,29 @@ def filter_time_range(df: DataFrame, start=None, end=None, ts: str = "event_time
     return df.where(cond)
 
 
+def row_fingerprint(df: DataFrame) -> list[Column]:
+    """Two independent 64-bit hashes of the whole row (128 bits together).
+
+    Spark's hash functions skip null inputs, so each column's null flag is hashed too;
+    otherwise a value moving between two nullable columns would hash the same.
+    """
+    parts = []
+    for c in df.columns:
+        parts += [F.col(c), F.col(c).isNull()]
+    return [F.xxhash64(*parts), F.xxhash64(F.lit("row"), *parts)]
+
+
 def drop_exact_repeats(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Remove rows that repeat another row in every column, then keep ``keep`` columns.
 
-    Rows are compared through a SHA-256 fingerprint of the whole row, so the shuffle
-    carries only the kept columns and a 32-byte key instead of every column of the table.
-    The kept columns are a function of the row, so grouping on them plus the fingerprint
-    is grouping on the row; it runs as a hash aggregate with a map-side partial step.
+    Rows are grouped on the kept columns plus a 128-bit fingerprint of the whole row, so
+    the shuffle carries the kept columns and 16 bytes instead of every column of the
+    table, and it runs as a hash aggregate with a map-side partial step. Two different
+    rows merge only if they agree on every kept column and collide in 128 bits.
     """
-    cols = df.columns
-    fp = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
-    keep = keep or cols
-    return df.select(*keep, fp.alias("_row_fp")).distinct().drop("_row_fp")
+    keep = keep or df.columns
+    h1, h2 = row_fingerprint(df)
+    return df.select(*keep, h1.alias("_fp1"), h2.alias("_fp2")).distinct().drop("_fp1", "_fp2")
 
 
 def article_revisions(history: DataFrame, start=None, end=None,

@@ -124,7 +124,10 @@ class LivePanel:
     """The live path from canonical revisions to scored rows, computed once and shared."""
 
     def __init__(self, revs: DataFrame, min_edits: int = C.MIN_EDITS, min_users: int = C.MIN_USERS):
-        self.revs = revs
+        # The horizon's revisions feed every branch (hot pages, panel, global series,
+        # bursts); they are bounded by the horizon, so they are kept once instead of
+        # re-parsing the feeds' JSON for each branch.
+        self.revs = revs.persist()
         self.hot = hot_titles(act.title_bin_counts(revs), min_edits, min_users)
         self.page_revs = rv.restrict_to_pages(revs, self.hot)
         self.panel = act.page_activity(act.page_user_activity(self.page_revs))
