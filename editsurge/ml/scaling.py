@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
+# Scales below this are rounding residue of a constant column and count as zero.
+TINY_SCALE = 10 * 2.220446049250313e-16
+
+
 def _apply(df: DataFrame, cols, center: dict, scale: dict) -> DataFrame:
     return df.withColumns({c: (F.col(c).cast("double") - F.lit(center[c])) / F.lit(scale[c]) for c in cols})
 
@@ -26,7 +30,7 @@ def standard_fit(train: DataFrame, cols) -> tuple[dict, dict]:
     scale = {}
     for i, c in enumerate(cols):
         s = row[f"s_{i}"]
-        scale[c] = 1.0 if s is None or s == 0 or math.isnan(s) else float(s)
+        scale[c] = 1.0 if s is None or math.isnan(s) or abs(s) < TINY_SCALE else float(s)
     return center, scale
 
 
@@ -112,7 +116,7 @@ def robust_fit(train: DataFrame, cols, exact: bool = True) -> tuple[dict, dict]:
         med, q1, q3 = qs[c][0.5], qs[c][0.25], qs[c][0.75]
         center[c] = float(med or 0.0)
         iqr = (q3 - q1) if q1 is not None and q3 is not None else 0.0
-        scale[c] = 1.0 if iqr == 0 else float(iqr)
+        scale[c] = 1.0 if abs(iqr) < TINY_SCALE else float(iqr)
     return center, scale
 
 

@@ -49,13 +49,15 @@ def rolling_columns(panel: DataFrame, cols: dict[str, str], n: int = 6, key: str
     ready = F.col("t") >= n - 1
     out = []
     for c, stem in cols.items():
-        w = F.col("_win")
+        # Values in sorted order, so equal windows sum bit-identically wherever they occur.
+        df = df.withColumn(f"_v_{c}", F.array_sort(F.transform(F.col("_win"), lambda e: e[c])))
+        w = F.col(f"_v_{c}")
         idle = F.lit(float(n)) - F.size(w).cast("double")
-        s1 = _sum(w, lambda e: e[c])
+        s1 = F.aggregate(w, F.lit(0.0), lambda acc, v: acc + v)
         mean = s1 / n
         df = df.withColumn(f"_m_{c}", mean)
         m = F.col(f"_m_{c}")
-        m2 = (_sum(w, lambda e: (e[c] - m) * (e[c] - m)) + idle * m * m) / n
+        m2 = (F.aggregate(w, F.lit(0.0), lambda acc, v: acc + (v - m) * (v - m)) + idle * m * m) / n
         df = df.withColumn(f"_m2_{c}", m2)
         m2c = F.col(f"_m2_{c}")
         df = df.withColumn(f"{prefix}_{stem}_sum", F.when(ready, s1))
@@ -63,8 +65,8 @@ def rolling_columns(panel: DataFrame, cols: dict[str, str], n: int = 6, key: str
         df = df.withColumn(f"{prefix}_{stem}_var", F.when(ready, m2c * n / (n - 1)))
         out += [f"{prefix}_{stem}_sum", f"{prefix}_{stem}_mean", f"{prefix}_{stem}_var"]
         if c == shape_of:
-            m3 = (_sum(w, lambda e: F.pow(e[c] - m, 3)) + idle * F.pow(-m, 3)) / n
-            m4 = (_sum(w, lambda e: F.pow(e[c] - m, 4)) + idle * F.pow(m, 4)) / n
+            m3 = (F.aggregate(w, F.lit(0.0), lambda acc, v: acc + F.pow(v - m, 3)) + idle * F.pow(-m, 3)) / n
+            m4 = (F.aggregate(w, F.lit(0.0), lambda acc, v: acc + F.pow(v - m, 4)) + idle * F.pow(m, 4)) / n
             skew = F.when(m2c == 0, F.lit(0.0)).otherwise(
                 math.sqrt(n * (n - 1)) / (n - 2) * m3 / F.pow(m2c, 1.5))
             kurt = F.when(m2c == 0, F.lit(-3.0)).otherwise(
@@ -72,7 +74,7 @@ def rolling_columns(panel: DataFrame, cols: dict[str, str], n: int = 6, key: str
             df = df.withColumn(f"{prefix}_{stem}_skew", F.when(ready, skew))
             df = df.withColumn(f"{prefix}_{stem}_kurt", F.when(ready, kurt))
             out += [f"{prefix}_{stem}_skew", f"{prefix}_{stem}_kurt"]
-    drop = ["_win"] + [f"_m_{c}" for c in names] + [f"_m2_{c}" for c in names]
+    drop = ["_win"] + [f"_{k}_{c}" for c in names for k in ("v", "m", "m2")]
     return df.drop(*drop)
 
 
@@ -83,8 +85,8 @@ def rolling_cov_corr(panel: DataFrame, x: str, y: str | None = None, n: int = 6,
     Correlation is null when either sample deviation is 0. Null while ``t < n - 1``.
     """
     y = y or x
-    win = F.collect_list(F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))) \
-        .over(_frame(-(n - 1), 0, key))
+    win = F.array_sort(F.collect_list(F.struct(F.col(x).cast("double").alias("x"),
+                                                F.col(y).cast("double").alias("y"))).over(_frame(-(n - 1), 0, key)))
     df = panel.withColumn("_w", win)
     w = F.col("_w")
     idle = F.lit(float(n)) - F.size(w).cast("double")

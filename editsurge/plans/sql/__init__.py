@@ -16,6 +16,8 @@ _HERE = Path(__file__).parent
 def load(name: str) -> str:
     """The SQL text of query ``name`` with the shared definitions expanded."""
     text = (_HERE / f"{name}.sql").read_text()
+    if "{{scaled}}" in text:
+        text = text.replace("{{scaled}}", (_HERE / "_scaled.sql").read_text().strip())
     if "{{features}}" in text:
         text = text.replace("{{features}}", (_HERE / "_features.sql").read_text().strip())
     if "{{feeds}}" in text:
