@@ -9,7 +9,6 @@ driver, where they become a DataFrame of fold scores.
 from __future__ import annotations
 
 import itertools
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -123,7 +122,3 @@ def grid_table(spark, grid: list[dict], schema: str) -> DataFrame:
     names = [s.split()[0] for s in schema.split(",")]
     rows = [(i, *[g.get(n) for n in names]) for i, g in enumerate(grid)]
     return spark.createDataFrame(rows, f"grid_point int, {schema}")
-
-
-def ceil_share(n: int, share: float) -> int:
-    return math.ceil(share * n)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from editsurge.ml import metrics as M
 from editsurge.ml import search, splits
 from editsurge.ml.models import fit_model, load_model
-from editsurge.operators.features import FEATURES
 from editsurge.plans import config as C
 from editsurge.plans.training_set import training_features
 from editsurge.session import fresh_dir, materialize, stable_dir
@@ -144,5 +143,3 @@ def predict_saved_model(spark: SparkSession, tables: str) -> DataFrame:
     feats = training_features(spark, tables)
     return model.transform(feats).select("event_timestamp", "page_title", "prediction", "probability")
 
-
-__all__ = ["FEATURES"]

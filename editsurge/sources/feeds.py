@@ -136,9 +136,3 @@ def quarantine(raw: DataFrame, feed: str) -> DataFrame:
     s = payload_status(F.col("payload"))
     return (raw.withColumn("reason", s).where(F.col("reason").isNotNull())
             .select(F.lit(feed).alias("feed"), "log_offset", "received_at", "reason", "payload"))
-
-
-def event_hour(col: str) -> Column:
-    from editsurge.functions.time import hour_floor
-
-    return hour_floor(col)

@@ -82,3 +82,28 @@ def test_hot_cells_stream_equals_batch(spark):
     # Emitted cells are final: each equals its batch value; open hours are not emitted early.
     assert all(want[k] == v for k, v in got.items())
     assert set(want) >= set(got)
+
+
+def test_landing_jobs_equal_batch_landing(spark):
+    import os
+
+    from editsurge.plans import live
+    from editsurge.streaming import jobs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    streamed = jobs.ingest_tagchange_feed(spark, folder)
+    batch = live.landed_feed(spark, folder, sf.TAGS_CHANGE).select(*streamed.columns)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
+
+
+def test_hot_cell_job_equals_batch(spark):
+    import os
+
+    from editsurge.plans import live
+    from editsurge.streaming import jobs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    got = jobs.stream_hot_pages(spark, folder)
+    rows = sf.land_rows(live.raw_feed(spark, folder, sf.REVISION_CREATE), sf.REVISION_CREATE, DOMAIN)
+    want = hot_cells.hot_cells_batch(rows.dropDuplicates(["meta_id"]))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
