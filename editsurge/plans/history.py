@@ -20,6 +20,16 @@ def month_revisions(spark: SparkSession, tables: str, start=C.MONTH_START, end=C
     return rv.canonical_from_dump(rv.article_revisions(history, start, end))
 
 
+def shared_month_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Month revisions kept once for jobs that branch into several aggregates.
+
+    Each branch filters differently (null titles, null users), so the filters would be
+    pushed below the repeat removal and every branch would scan and shuffle the dump
+    again; persisting the deduplicated rows makes it one scan and one shuffle.
+    """
+    return month_revisions(spark, tables).persist()
+
+
 def all_time_revisions(spark: SparkSession, tables: str) -> DataFrame:
     """Article revisions with the columns of the labelling counts, no time filter."""
     history = read_table(spark, tables, "wiki_history")
@@ -58,7 +68,7 @@ def page_hour_activity(spark: SparkSession, tables: str) -> DataFrame:
 
 def page_hour_ratios(spark: SparkSession, tables: str) -> DataFrame:
     """Per-edit shares and averages of each page-hour, related to the hour's totals."""
-    revs = month_revisions(spark, tables)
+    revs = shared_month_revisions(spark, tables)
     panel = act.page_activity(act.page_user_activity(revs))
     g = act.global_activity(revs)
     r = activity_ratios(panel.join(F.broadcast(g), "event_timestamp"))
@@ -158,7 +168,7 @@ def page_hour_profile(spark: SparkSession, tables: str, min_edits: int = C.MIN_E
     """Which pages were busy in which hours, how bursty and how concentrated the editing
     was: the page panel with its ten-minute burst, its share of the hour's edits and a hot
     flag. One row per active page-hour of the month."""
-    revs = month_revisions(spark, tables)
+    revs = shared_month_revisions(spark, tables)
     panel = act.page_activity(act.page_user_activity(revs))
     burst = act.max_burst(act.minute_counts(revs), C.BURST_WIDTH)
     g = act.global_activity(revs)

@@ -13,7 +13,7 @@ from editsurge.operators import revisions as rv
 from editsurge.operators import timeseries as ts
 from editsurge.operators.features import FEATURES, assemble_features, compress_features, finalize_features
 from editsurge.plans import config as C
-from editsurge.plans.history import all_time_revisions, month_revisions, page_hour_counts
+from editsurge.plans.history import all_time_revisions, month_revisions, page_hour_counts, shared_month_revisions
 from editsurge.session import fresh_dir, materialize
 from editsurge.sources import featureset as fs
 from editsurge.sources import labels as sheets
@@ -121,7 +121,7 @@ def training_features(spark: SparkSession, tables: str) -> DataFrame:
     The hourly global series is computed over all pages; the page panel, windows and
     bursts only for the labelled pages (a semi-join reduction before the shuffles).
     """
-    revs = month_revisions(spark, tables)
+    revs = shared_month_revisions(spark, tables)
     targets = labelled_targets(spark, tables)
     pages = rv.distinct_pages(targets)
     page_revs = rv.restrict_to_pages(revs, pages)
