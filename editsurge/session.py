@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -31,33 +31,41 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "edits
     )
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path qualified with it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(p)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the store that Spark itself would read it from."""
+    fs, p = hadoop_path(spark, path)
+    return fs.exists(p)
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, landed tables and saved models.
+    """The shared folder for checkpoints, landed tables and saved models, as a full URI.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only when the
-    session names none, as in a local test session, a fresh folder is created and set.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). A local session
+    that names none gets a fresh folder; any other master must name a shared one, since
+    executors cannot see a folder of the machine that plans the job.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="editsurge-")
         spark.conf.set("spark.checkpoint.dir", path)
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(path)
-    path = path.rstrip("/")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
+    return hadoop_path(spark, path)[1].toString().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, kind: str) -> str:
-    """A new, unique sub-folder of the work root for one run of one job."""
-    root = work_root(spark)
-    path = f"{root}/{kind}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique sub-folder name of the work root for one run of one job."""
+    return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
 def stable_dir(spark: SparkSession, kind: str, key: str) -> str:

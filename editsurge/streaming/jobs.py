@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from editsurge.functions.time import utc_format, utc_literal
 from editsurge.plans import config as C
-from editsurge.session import fresh_dir
+from editsurge.session import fresh_dir, path_exists
 from editsurge.sources import feeds as sf
 from editsurge.sources.tables import read_table
 from editsurge.streaming import hot_cells, landing
@@ -130,7 +130,7 @@ def stream_rescore_horizon(spark: SparkSession, tables: str, hours: int = C.HORI
         landed = {}
         for f in sf.FEEDS:
             path = f"{root}/tables/{f}"
-            if not landing._exists(spark, path):
+            if not path_exists(spark, path):
                 return
             landed[f] = spark.read.parquet(path)
         latest = landed[sf.FEEDS[0]].select("meta_dt")

@@ -14,13 +14,12 @@ query's checkpoint, so a restart continues where the last committed batch ended.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editsurge.functions.time import hour_floor, utc_literal
+from editsurge.session import path_exists
 from editsurge.sources import feeds as sf
 
 RAW_SCHEMA = T.StructType([
@@ -51,15 +50,6 @@ def replay_log(raw: DataFrame, path: str, files: int = 8) -> str:
     return path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(os.path.join(path, "_SUCCESS")) or (
-            os.path.isdir(path) and any(n.startswith(f"{PARTITION}=") for n in os.listdir(path)))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def append_new(batch: DataFrame, table: str, key: str = "meta_id") -> None:
     """Append rows whose ``key`` is not yet in the table (only the touched hours are read)."""
     spark = batch.sparkSession
@@ -68,7 +58,7 @@ def append_new(batch: DataFrame, table: str, key: str = "meta_id") -> None:
         hours = [r[0] for r in rows.select(PARTITION).distinct().collect()]
         if not hours:
             return
-        if _exists(spark, table):
+        if path_exists(spark, table):
             present = (spark.read.parquet(table).where(F.col(PARTITION).isin(hours)).select(key))
             rows_new = rows.join(present, key, "left_anti")
         else:
