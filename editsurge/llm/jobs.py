@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editsurge.llm import quality
+from editsurge.llm import packing, quality, simhash, tokenfiles
+from editsurge.llm.tokens import load_encoder
+from editsurge.session import fresh_dir
 from editsurge.sources.tables import read_table
 
 
@@ -14,3 +18,29 @@ def judge_document_quality(spark: SparkSession, tables: str) -> DataFrame:
     judged = quality.judge_texts(read_table(spark, tables, "documents"), keep=["doc_id", "lang", "source"])
     return judged.select("row.doc_id", "quality.n_words", "quality.word_chars", "quality.n_symbols", "quality.n_dup_lines",
                          "quality.n_repeat_words", "base_failed", "kept")
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest document id of its near-duplicate group."""
+    groups = simhash.near_duplicate_groups(read_table(spark, tables, "documents"))
+    return groups.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         F.col("group_id").alias("component_id"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_training_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Every piece of every document in its training window of at most 2048 tokens."""
+    pieces = packing.pack_documents(read_table(spark, tables, "documents"), load_encoder(spark, _tokenizer("byte_bpe_50k.json")))
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset", "window", "step_group")
+
+
+def store_token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the written files."""
+    folder = tokenfiles.write_token_files(read_table(spark, tables, "documents"),
+                                          load_encoder(spark, _tokenizer("word_bpe_49k.json")), fresh_dir(spark, "token-files"))
+    return tokenfiles.read_token_files(spark, folder).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
