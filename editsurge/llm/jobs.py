@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editsurge.llm import packing, quality, simhash, tokenfiles
+from editsurge.llm import decontamination, language, packing, quality, simhash, tokenfiles, toxicity
+from editsurge.llm.common import crc_fold
 from editsurge.llm.tokens import load_encoder
 from editsurge.session import fresh_dir
 from editsurge.sources.tables import read_table
@@ -44,3 +45,27 @@ def store_token_ids(spark: SparkSession, tables: str) -> DataFrame:
                                           load_encoder(spark, _tokenizer("word_bpe_49k.json")), fresh_dir(spark, "token-files"))
     return tokenfiles.read_token_files(spark, folder).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def score_document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, learned from four fifths of the labelled ones."""
+    docs, held_out = read_table(spark, tables, "documents"), crc_fold("doc_id", 5) == 0
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        F.col("id").alias("doc_id"), (crc_fold("id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def identify_document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, tables, "documents")
+    models = language.learn_languages(docs.where(crc_fold("doc_id", 4) != 2))
+    return language.identify_languages(docs, models).select(
+        F.col("id").alias("doc_id"), (crc_fold("id", 4) == 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def find_leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Each benchmark item found in a document, with the share of its tokens that tiles cover."""
+    found = decontamination.find_benchmark_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "covered", "size",
+                        (F.col("covered") / F.col("size")).alias("coverage"), "tiles")
