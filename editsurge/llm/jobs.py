@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editsurge.llm import decontamination, language, packing, quality, simhash, tokenfiles, toxicity
+from editsurge.llm import decontamination, language, packing, pii, quality, simhash, tokenfiles, toxicity
 from editsurge.llm.common import crc_fold
 from editsurge.llm.tokens import load_encoder
 from editsurge.session import fresh_dir
@@ -69,3 +69,11 @@ def find_leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     found = decontamination.find_benchmark_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
     return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "covered", "size",
                         (F.col("covered") / F.col("size")).alias("coverage"), "tiles")
+
+
+def find_document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = pii.find_personal_data(read_table(spark, tables, "documents"), keep=["doc_id"])
+    counts = [F.expr(f"CAST(size(filter(base, s -> s.kind = {k})) AS BIGINT)").alias(f"n_{name}") for k, name in enumerate(pii.KINDS)]
+    return found.select("row.doc_id", *counts, F.sha2(pii.span_list("base"), 256).alias("base_sha256"),
+                        pii.span_list("spans").alias("spans"))
