@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editsurge.llm import decontamination, language, packing, pii, quality, simhash, tokenfiles, toxicity
+from editsurge.llm import decontamination, language, packing, pii, quality, scoring, simhash, tokenfiles, toxicity, webtext
 from editsurge.llm.common import crc_fold
 from editsurge.llm.tokens import load_encoder
 from editsurge.session import fresh_dir
@@ -77,3 +77,17 @@ def find_document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     counts = [F.expr(f"CAST(size(filter(base, s -> s.kind = {k})) AS BIGINT)").alias(f"n_{name}") for k, name in enumerate(pii.KINDS)]
     return found.select("row.doc_id", *counts, F.sha2(pii.span_list("base"), 256).alias("base_sha256"),
                         pii.span_list("spans").alias("spans"))
+
+
+def extract_page_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Main text of every web page."""
+    return webtext.extract_main_text(read_table(spark, tables, "pages")).select(
+        F.col("id").alias("page_id"), "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def score_document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of them."""
+    held_out = lambda c: crc_fold(c, 7) == 2
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", (~held_out("doc_id")).alias("learn"))
+    return scoring.score_texts(docs).withColumn("held_out", held_out("id")).select(
+        F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
