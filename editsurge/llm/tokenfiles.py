@@ -158,4 +158,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                                 ["id", "start", "n_tokens", "ids"])
                             at = int(ends[-1])
 
-    return files.repartition("file").mapInArrow(run, f"id {kind}, start bigint, n_tokens bigint, ids binary")
+    return files.repartition(max(files.count(), 1), "file").mapInArrow(run, f"id {kind}, start bigint, n_tokens bigint, ids binary")
