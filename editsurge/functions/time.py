@@ -77,7 +77,9 @@ def utc_literal(text: str) -> Column:
 def utc_from_text(text: Column) -> Column:
     """Parse ``YYYY-MM-DD HH:MM:SS[.f]`` text as UTC, whatever the session zone."""
     ntz = text.try_cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+    # With its offset spelled out, the text is never read as local time, which a repeated
+    # autumn hour would make ambiguous.
+    return F.concat(F.date_format(ntz, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("+00:00")).try_cast("timestamp")
 
 
 def utc_wall(ts: Column | str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from editsurge.functions.stats import sigmoid
 from editsurge.ml import scaling, svm
-from editsurge.operators.features import FEATURES, compress_features
+from editsurge.operators.features import FEATURES, compress_features, compressed
 
 FAMILIES = ["random_forest", "boosted_trees", "linear_svc", "mlp"]
 
@@ -141,22 +141,8 @@ class LinearSVCModel(ScaledModel):
         return None
 
 
-def _compressed_expr(c: str):
-    from editsurge.functions.stats import finite_or_zero
-    from editsurge.operators.features import BOOLEAN_FEATURES, LOG1P_FEATURES, TANH_FEATURES
-
-    x = F.col(c)
-    if c in BOOLEAN_FEATURES:
-        return F.coalesce(x.cast("int"), F.lit(0)).cast("double")
-    if c in LOG1P_FEATURES:
-        return finite_or_zero(F.log1p(x.cast("double")))
-    if c in TANH_FEATURES:
-        return finite_or_zero(F.tanh(x.cast("double")))
-    return finite_or_zero(x.cast("double"))
-
-
 def _scaled_exprs(model: ScaledModel):
-    return {c: (_compressed_expr(c) - F.lit(model.center[c])) / F.lit(model.scale[c]) for c in model.features}
+    return {c: (compressed(c) - F.lit(model.center[c])) / F.lit(model.scale[c]) for c in model.features}
 
 
 class MLPModel(ScaledModel):

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
-# Scales below this are rounding residue of a constant column and count as zero.
-TINY_SCALE = 10 * 2.220446049250313e-16
+def _spread(low: float | None, high: float | None, scale: float | None) -> float:
+    """``scale``, or 1 where the two values it spans are the same number up to rounding."""
+    if scale is None or low is None or math.isnan(scale) or math.isclose(low, high, rel_tol=1e-12):
+        return 1.0
+    return float(scale)
 
 
 def _apply(df: DataFrame, cols, center: dict, scale: dict) -> DataFrame:
@@ -25,12 +28,11 @@ def _apply(df: DataFrame, cols, center: dict, scale: dict) -> DataFrame:
 def standard_fit(train: DataFrame, cols) -> tuple[dict, dict]:
     """Means and population deviations; a zero deviation scales by 1."""
     row = train.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)],
-                    *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(cols)]).first()
+                    *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(cols)],
+                    *[F.min(c).cast("double").alias(f"lo_{i}") for i, c in enumerate(cols)],
+                    *[F.max(c).cast("double").alias(f"hi_{i}") for i, c in enumerate(cols)]).first()
     center = {c: float(row[f"m_{i}"] or 0.0) for i, c in enumerate(cols)}
-    scale = {}
-    for i, c in enumerate(cols):
-        s = row[f"s_{i}"]
-        scale[c] = 1.0 if s is None or math.isnan(s) or abs(s) < TINY_SCALE else float(s)
+    scale = {c: _spread(row[f"lo_{i}"], row[f"hi_{i}"], row[f"s_{i}"]) for i, c in enumerate(cols)}
     return center, scale
 
 
@@ -115,8 +117,7 @@ def robust_fit(train: DataFrame, cols, exact: bool = True) -> tuple[dict, dict]:
     for c in cols:
         med, q1, q3 = qs[c][0.5], qs[c][0.25], qs[c][0.75]
         center[c] = float(med or 0.0)
-        iqr = (q3 - q1) if q1 is not None and q3 is not None else 0.0
-        scale[c] = 1.0 if abs(iqr) < TINY_SCALE else float(iqr)
+        scale[c] = _spread(q1, q3, None if q1 is None or q3 is None else q3 - q1)
     return center, scale
 
 

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from editsurge.ml.metrics import METRICS, metrics_from_counts
 from editsurge.ml.models import Model, fit_model
+from editsurge.session import materialize
 
 
 def param_range(kind: str, start: float, end: float, count: int, cast=float) -> list:
     """``lin`` or ``geom`` range of ``count`` values from ``start`` to ``end`` inclusive."""
     values = np.linspace(start, end, count) if kind == "lin" else np.geomspace(start, end, count)
     if cast is int:
-        return [int(round(v)) for v in values]
+        return [int(v) for v in values]
     return [float(cast(v)) for v in values]
 
 
@@ -61,13 +62,15 @@ class SearchResult:
 
 def kfold_tables(rows: DataFrame, folds: DataFrame, k: int):
     """(fold, train, test) from a (sheet_row, fold) assignment."""
-    data = rows.join(folds.select("sheet_row", "fold"), "sheet_row").cache()
+    data = rows.join(folds.select("sheet_row", "fold"), "sheet_row")
+    data = materialize(data, "fold-rows")
     return [(f, data.where(F.col("fold") != f), data.where(F.col("fold") == f)) for f in range(k)]
 
 
 def role_tables(rows: DataFrame, folds: DataFrame, k: int):
     """(fold, train, test) from a (fold, sheet_row, role) assignment."""
-    data = rows.join(folds.select("fold", "sheet_row", "role"), "sheet_row").cache()
+    data = rows.join(folds.select("fold", "sheet_row", "role"), "sheet_row")
+    data = materialize(data, "fold-rows")
     return [(f, data.where((F.col("fold") == f) & (F.col("role") == "train")),
              data.where((F.col("fold") == f) & (F.col("role") == "test"))) for f in range(k)]
 
@@ -88,13 +91,13 @@ def grid_search(train_rows: DataFrame, test_rows: DataFrame | None, family: str,
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, jobs))
     counts = spark.createDataFrame(results, "grid_point int, fold int, tn long, fp long, fn long, tp long")
-    fold_scores = metrics_from_counts(counts).select("grid_point", "fold", *METRICS).cache()
+    fold_scores = metrics_from_counts(counts).select("grid_point", "fold", *METRICS)
     aggs = []
     for m in METRICS:
         aggs += [F.avg(m).alias(f"mean_{m}"), F.stddev_pop(m).alias(f"std_{m}")]
     summary = fold_scores.groupBy("grid_point").agg(*aggs)
     order = Window.orderBy(F.col(f"mean_{metric}").desc_nulls_last(), F.col("grid_point"))
-    summary = summary.withColumn("rank", F.row_number().over(order).cast("int")).cache()
+    summary = summary.withColumn("rank", F.row_number().over(order).cast("int"))
     best_point = summary.where(F.col("rank") == 1).first()["grid_point"]
     best = grid[best_point]
     model = fit_model(train_rows, family, best, seed)

@@ -6,7 +6,7 @@ and saved with every model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editsurge.functions.edits import year_in_title
@@ -105,18 +105,19 @@ def finalize_features(df: DataFrame) -> DataFrame:
     return df.dropna("any", subset=FEATURES)
 
 
-def compress_features(df: DataFrame) -> DataFrame:
-    """log1p on heavy-tailed features, tanh on signed ones, the year flag as 0/1; any null,
+def compressed(c: str) -> Column:
+    """log1p of a heavy-tailed feature, tanh of a signed one, the year flag as 0/1; any null,
     NaN or infinite result (log1p of a value <= -1 included) becomes 0."""
-    exprs = {}
-    for c in FEATURES:
-        x = F.col(c)
-        if c in BOOLEAN_FEATURES:
-            exprs[c] = F.coalesce(x.cast("int"), F.lit(0))
-        elif c in LOG1P_FEATURES:
-            exprs[c] = finite_or_zero(F.log1p(x.cast("double")))
-        elif c in TANH_FEATURES:
-            exprs[c] = finite_or_zero(F.tanh(x.cast("double")))
-        else:
-            exprs[c] = finite_or_zero(x.cast("double"))
-    return df.withColumns(exprs)
+    x = F.col(c)
+    if c in BOOLEAN_FEATURES:
+        return F.coalesce(x.cast("int"), F.lit(0))
+    if c in LOG1P_FEATURES:
+        return finite_or_zero(F.log1p(x.cast("double")))
+    if c in TANH_FEATURES:
+        return finite_or_zero(F.tanh(x.cast("double")))
+    return finite_or_zero(x.cast("double"))
+
+
+def compress_features(df: DataFrame) -> DataFrame:
+    """Every feature squashed by its rule."""
+    return df.withColumns({c: compressed(c) for c in FEATURES})

@@ -53,7 +53,7 @@ def cv_summary(spark: SparkSession, tables: str) -> DataFrame:
     summary = val.groupBy("run_id").agg(*aggs)
     test = (per_fold.where(F.col("split") == "test").groupBy("run_id")
             .agg(F.first("accuracy").alias("test_accuracy"), F.first("f1").alias("test_f1")))
-    s = runs.join(summary, "run_id").join(test, "run_id", "left")
+    s = runs.join(summary, "run_id", "left").fillna(0, ["n_folds"]).join(test, "run_id", "left")
     metric = F.lit(None).cast("double")
     for fam, m in FAMILY_METRIC.items():
         metric = F.when(F.col("model_family") == fam, F.col(f"mean_{m}")).otherwise(metric)

@@ -11,6 +11,7 @@ from editsurge.operators import revisions as rv
 from editsurge.operators import timeseries as ts
 from editsurge.operators.features import activity_ratios
 from editsurge.plans import config as C
+from editsurge.session import materialize
 from editsurge.sources.tables import read_table
 
 
@@ -25,9 +26,9 @@ def shared_month_revisions(spark: SparkSession, tables: str) -> DataFrame:
 
     Each branch filters differently (null titles, null users), so the filters would be
     pushed below the repeat removal and every branch would scan and shuffle the dump
-    again; persisting the deduplicated rows makes it one scan and one shuffle.
+    again; writing the deduplicated rows makes it one scan and one shuffle.
     """
-    return month_revisions(spark, tables).persist()
+    return materialize(month_revisions(spark, tables), "month-revisions")
 
 
 def all_time_revisions(spark: SparkSession, tables: str) -> DataFrame:

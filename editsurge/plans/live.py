@@ -12,7 +12,7 @@ from editsurge.operators import feeds as fd
 from editsurge.operators import revisions as rv
 from editsurge.operators.features import FEATURES, assemble_features, finalize_features
 from editsurge.plans import config as C
-from editsurge.session import fresh_dir
+from editsurge.session import fresh_dir, materialize
 from editsurge.sources import feeds as sf
 from editsurge.sources.tables import read_table
 
@@ -94,6 +94,10 @@ def live_revisions_from(creates: DataFrame, tags: DataFrame, changes: DataFrame,
                         hours: int = C.HORIZON_HOURS) -> DataFrame:
     start, end = _window(now, hours)
     recent = rv.filter_time_range(creates, start, end, ts="rev_timestamp", closed="left")
+    # Tags and lengths of older revisions are dropped before they are merged.
+    ids = recent.select("rev_id").distinct()
+    tags = tags.join(ids, "rev_id", "left_semi")
+    changes = changes.join(ids, changes["revision_new"] == ids["rev_id"], "left_semi")
     return fd.assemble_live_revisions(recent, tags, changes)
 
 
@@ -125,9 +129,9 @@ class LivePanel:
 
     def __init__(self, revs: DataFrame, min_edits: int = C.MIN_EDITS, min_users: int = C.MIN_USERS):
         # The horizon's revisions feed every branch (hot pages, panel, global series,
-        # bursts); they are bounded by the horizon, so they are kept once instead of
+        # bursts); they are bounded by the horizon, so they are written once instead of
         # re-parsing the feeds' JSON for each branch.
-        self.revs = revs.persist()
+        self.revs = revs = materialize(revs, "live-revisions")
         self.hot = hot_titles(act.title_bin_counts(revs), min_edits, min_users)
         self.page_revs = rv.restrict_to_pages(revs, self.hot)
         self.panel = act.page_activity(act.page_user_activity(self.page_revs))

@@ -13,7 +13,7 @@ from editsurge.ml import search, splits
 from editsurge.ml.models import fit_model, load_model
 from editsurge.plans import config as C
 from editsurge.plans.training_set import training_features
-from editsurge.session import fresh_dir, materialize, stable_dir
+from editsurge.session import fresh_dir, materialize, path_exists, stable_dir
 
 FOREST_GRID = {"max_depth": ("lin", 1, 10, 10, int), "n_estimators": ("lin", 100, 500, 5, int)}
 BOOSTED_GRID = {"max_depth": ("lin", 1, 10, 10, int)}
@@ -107,7 +107,7 @@ def train_event_mlp(spark: SparkSession, tables: str) -> DataFrame:
     feats = materialize(training_features(spark, tables), "training-set")
     part = materialize(splits.train_val_test_split(feats, 0.2, 0.1), "training-split")
     train = part.where(F.col("split") == "train")
-    model = fit_model(train, "mlp", {"pos_weight": 3, "hidden": 2, "width": 8, "batch_size": 64}, C.OTHER_SEED)
+    model = fit_model(train, "mlp", {"pos_weight": 3, "hidden": 2, "width": 8, "batch_size": 64, "max_iter": 10}, C.OTHER_SEED)
     model.save(fresh_dir(spark, "models/mlp"))
     scored = model.transform(part)
     counts = M.confusion_counts(scored, ["split"], "target", "prediction")
@@ -120,13 +120,10 @@ def train_event_mlp(spark: SparkSession, tables: str) -> DataFrame:
 def saved_model_path(spark: SparkSession, tables: str, family: str = "random_forest") -> str:
     """Path of the refitted model of a family's search, training it if none is saved yet."""
     path = stable_dir(spark, f"models/{family}", model_key(tables, family))
-    try:
-        load_model(spark, path)
-        return path
-    except Exception:
+    if not path_exists(spark, f"{path}/meta"):
         {"random_forest": train_random_forest_search, "boosted_trees": train_boosted_trees_search,
          "linear_svc": train_linear_svc_search}[family](spark, tables).collect()
-        return path
+    return path
 
 
 def feature_importances(spark: SparkSession, tables: str) -> DataFrame:

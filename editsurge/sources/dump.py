@@ -79,9 +79,10 @@ def _valid_int_or_empty(text: Column) -> Column:
 
 def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Strip one trailing carriage return and split on tab, keeping every field."""
-    clean = F.regexp_replace(F.col(line_col), "\r$", "")
+    clean = F.regexp_replace(F.col(line_col), r"\r\z", "")
     return (lines.withColumn("_line", clean)
-            .withColumn("_f", F.split(F.col("_line"), "\t", -1))
+            # A generator is never merged into later expressions, so each line is split once.
+            .withColumn("_f", F.explode(F.array(F.split(F.col("_line"), "\t", -1))))
             .withColumn("field_count", F.when(F.length("_line") == 0, F.lit(0)).otherwise(F.size("_f")).cast("int")))
 
 
@@ -121,7 +122,7 @@ def read_history_lines(lines: DataFrame, keep: list[str] | None = None) -> tuple
 
 def read_history_dump(spark: SparkSession, paths, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Read headerless dump files (plain or compressed text) into typed rows and quarantine."""
-    raw = (spark.read.text(paths).withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)))
+    raw = (spark.read.text(paths, lineSep="\n").withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)))
     lines = raw.withColumnRenamed("value", "line").withColumn("line_no", F.lit(None).cast("long"))
     return read_history_lines(lines, keep)
 

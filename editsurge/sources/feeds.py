@@ -77,8 +77,10 @@ def flat_columns(feed: str) -> list[tuple[str, T.DataType]]:
 def payload_status(payload: Column) -> Column:
     """``None`` for a good message, else ``'malformed'`` (not a JSON object) or ``'no_meta'``."""
     text = F.trim(payload)
-    obj = F.from_json(payload, "map<string,string>")
-    is_object = obj.isNotNull() & text.startswith("{") & text.endswith("}")
+    # As the only element of a list, so that text after the object does not go unnoticed.
+    objects = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    obj = F.get(objects, F.lit(0))
+    is_object = (F.size(objects) == 1) & obj.isNotNull() & text.startswith("{") & text.endswith("}")
     meta = F.trim(obj.getItem("meta"))
     has_meta = F.coalesce(meta.startswith("{") & meta.endswith("}"), F.lit(False))
     return F.when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed")) \
@@ -123,7 +125,9 @@ def land_rows(raw: DataFrame, feed: str, domain: str, keep_raw: bool = False) ->
     stream. Deduplication by ``meta_id`` is left to the caller (it needs state or the
     landed table).
     """
-    parsed = parse_feed_json(raw, feed).where(F.col("m").isNotNull())
+    parsed = parse_feed_json(raw, feed)
+    # A generator is never merged into later expressions, so each payload is parsed once.
+    parsed = parsed.withColumn("m", F.explode(F.array("m"))).where(F.col("m").isNotNull())
     flat = flatten_structs(parsed, feed)
     kept = flat.where(feed_filter(feed, domain))
     names = [n for n, _ in flat_columns(feed)]

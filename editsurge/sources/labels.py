@@ -8,9 +8,11 @@ text stay apart: null is written as an empty field, empty text as ``""``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from editsurge.functions.time import utc_from_text
 from editsurge.operators.labels import LABEL_CLASSES
 
 CLASS_HEADER = ", ".join(LABEL_CLASSES)
@@ -19,7 +21,8 @@ COMMENT_HEADER = "COMMENT"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _CSV = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
-        "timestampFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8", "nullValue": "", "emptyValue": '""'}
+        "timestampFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8", "nullValue": "", "emptyValue": '""',
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 SHEET_SCHEMA = T.StructType([
     T.StructField("counts_row", T.LongType()),
@@ -44,13 +47,27 @@ def write_label_sheet(df: DataFrame, path: str) -> None:
 
 
 def read_label_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sheet written by ``write_label_sheet`` (or by hand in the same layout)."""
+    """Read a sheet written by ``write_label_sheet`` or by hand.
+
+    Columns are found by their header, in any order. An index column without a header is the
+    row in the counts table; other unknown columns are left out, missing ones are null.
+    """
     # Unquoted empty fields come back as null from the parser itself; a null marker that
     # never occurs keeps quoted empty text ("") as ''.
-    opts = {**_CSV, "emptyValue": "", "nullValue": "\u0000", "enforceSchema": "false"}
-    raw = spark.read.options(**opts).schema(SHEET_SCHEMA).csv(path)
-    return raw.withColumnsRenamed({CLASS_HEADER: "label", SECOND_CLASS_HEADER: "second_class",
-                                   COMMENT_HEADER: "comment"})
+    raw = spark.read.options(**{**_CSV, "emptyValue": "", "nullValue": "\u0000"}).csv(path)
+    names = {c.strip(): f"`{c}`" for c in reversed(raw.columns)}
+    if "_c0" in names:
+        names.setdefault("counts_row", names["_c0"])
+
+    def column(field: T.StructField) -> Column:
+        text = F.col(names[field.name]) if field.name in names else F.lit(None).cast("string")
+        if isinstance(field.dataType, T.TimestampType):
+            zoned = text.rlike(r"(Z|[+-]\d\d:?\d\d)$") & text.contains(":")
+            return F.when(zoned, text.try_cast("timestamp")).otherwise(utc_from_text(text)).alias(field.name)
+        return (text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)).alias(field.name)
+
+    return raw.select(*[column(f) for f in SHEET_SCHEMA.fields]).withColumnsRenamed(
+        {CLASS_HEADER: "label", SECOND_CLASS_HEADER: "second_class", COMMENT_HEADER: "comment"})
 
 
 def write_counts_table(df: DataFrame, path: str) -> None:

@@ -129,10 +129,9 @@ def stream_rescore_horizon(spark: SparkSession, tables: str, hours: int = C.HORI
                                f"{root}/tables/{f}")
         landed = {}
         for f in sf.FEEDS:
-            path = f"{root}/tables/{f}"
-            if not path_exists(spark, path):
-                return
-            landed[f] = spark.read.parquet(path)
+            path = f"{root}/tables/{f}"  # a feed that has been silent so far is an empty table
+            landed[f] = (spark.read.parquet(path) if path_exists(spark, path) else
+                         sf.land_rows(batch.where("false"), f, C.WIKI_DOMAIN))
         latest = landed[sf.FEEDS[0]].select("meta_dt")
         for f in sf.FEEDS[1:]:
             latest = latest.unionByName(landed[f].select("meta_dt"))

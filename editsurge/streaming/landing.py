@@ -59,7 +59,11 @@ def append_new(batch: DataFrame, table: str, key: str = "meta_id") -> None:
         if not hours:
             return
         if path_exists(spark, table):
-            present = (spark.read.parquet(table).where(F.col(PARTITION).isin(hours)).select(key))
+            known = [h for h in hours if h is not None]
+            touched = F.col(PARTITION).isin(known) if known else F.lit(False)
+            if len(known) < len(hours):  # messages without an event time have a partition of their own
+                touched |= F.col(PARTITION).isNull()
+            present = spark.read.parquet(table).where(touched).select(key)
             rows_new = rows.join(present, key, "left_anti")
         else:
             rows_new = rows
