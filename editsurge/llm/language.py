@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editsurge.llm.common import map_arrow
+from editsurge.session import materialize
 
 
 def suffix_automaton(words: list[str]) -> tuple[str, np.ndarray]:
@@ -101,7 +102,11 @@ def count_phrases(words: list[str], letters: str, table: np.ndarray) -> np.ndarr
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", max_texts: int = 300,
                     sample_chars: int = 20_000) -> list[tuple[str, str, np.ndarray]]:
     """Language, alphabet and automaton of every labelled language."""
-    some = (docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
+    # A share of each language by hash, so that what is ranked below stays as small for any input.
+    sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("n")), "language-sizes")
+    draw = F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(1 << 40)) / float(1 << 40)
+    some = (labelled.join(sizes, "lang").where(draw * F.col("n") <= 2 * max_texts).select("lang", "text").distinct()
             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
             .where(F.col("place") <= max_texts))
 
