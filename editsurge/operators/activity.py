@@ -160,3 +160,26 @@ def first_hot_bin(panel: DataFrame, min_edits: int = 15, min_users: int = 2) ->
     return hot.groupBy("page_title").agg(first.alias("f")).select(
         "page_title", F.col("f.event_timestamp").alias("event_timestamp"),
         F.col("f.rev_cnt").alias("rev_cnt"), F.col("f.user_cnt").alias("user_cnt"))
+
+
+def hot_episodes(hot: DataFrame, editors: DataFrame) -> DataFrame:
+    """Join hot hours of a page that directly follow each other into one episode.
+
+    ``hot`` has a row for each hot (event_timestamp, page_title) with its ``rev_cnt``;
+    ``editors`` one for each editor (``user``) of a page-hour. An editor counts once in an
+    episode, and an episode's peak is its busiest hour, the earliest on a tie.
+    """
+    hour = F.unix_seconds("event_timestamp") / 3600
+    # Hours in a row keep the same distance to their position among the page's hot hours.
+    run = hour - F.row_number().over(Window.partitionBy("page_title").orderBy("event_timestamp"))
+    cells = hot.select("page_title", "event_timestamp", "rev_cnt", run.cast("long").alias("run"))
+    users = (editors.join(cells.drop("rev_cnt"), ["page_title", "event_timestamp"])
+             .select("page_title", "run", "user").distinct()
+             .groupBy("page_title", "run").agg(F.count("*").alias("user_cnt")))
+    peak = F.max(F.struct("rev_cnt", (-F.unix_seconds("event_timestamp")).alias("before")))
+    runs = cells.groupBy("page_title", "run").agg(
+        F.min("event_timestamp").alias("start_hour"), F.max("event_timestamp").alias("end_hour"),
+        F.count("*").alias("hot_hours"), F.sum("rev_cnt").alias("rev_cnt"), peak.alias("peak"))
+    return runs.join(users, ["page_title", "run"]).select(
+        "page_title", "start_hour", "end_hour", "hot_hours", "rev_cnt", "user_cnt",
+        F.timestamp_seconds(-F.col("peak.before")).alias("peak_hour"), F.col("peak.rev_cnt").alias("peak_rev_cnt"))

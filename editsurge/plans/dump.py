@@ -28,3 +28,16 @@ def dump_line_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Per raw dump file: empty, short, long, bad-time, bad-id and quarantined line counts."""
     return dump.line_quality(read_table(spark, tables, "dump_lines")).select(
         "file_name", "lines", "empty", "short", "long", "bad_time", "bad_id", "quarantined")
+
+
+def load_dump_files(spark: SparkSession, paths, out_dir: str | None = None) -> DataFrame:
+    """Load dump files into the typed history table that the other jobs read.
+
+    Writes ``history`` (the table's columns with each row's file and line number) and
+    ``quarantine`` under ``out_dir``, and returns the rows as written.
+    """
+    out_dir = out_dir or fresh_dir(spark, "history")
+    rows, bad = dump.read_history_dump(spark, paths, dump.HISTORY_COLUMNS)
+    rows.drop("field_count").write.mode("overwrite").parquet(f"{out_dir}/history")
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/history")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from editsurge.operators import activity as act
 from editsurge.operators import labels as lab
 from editsurge.operators import revisions as rv
+from editsurge.operators import titles
 from editsurge.operators import timeseries as ts
 from editsurge.operators.features import activity_ratios
 from editsurge.plans import config as C
@@ -179,3 +180,19 @@ def page_hour_profile(spark: SparkSession, tables: str, min_edits: int = C.MIN_E
     return out.select("event_timestamp", "page_title", "rev_cnt", "user_cnt", "user_ent", "max_cnt_user",
                       "max_burst_cur", (F.col("rev_cnt") / F.col("rev_vol")).alias("page_share"),
                       hot.alias("is_hot"))
+
+
+def hot_page_episodes(spark: SparkSession, tables: str, min_edits: int = C.MIN_EDITS,
+                      min_users: int = C.MIN_USERS) -> DataFrame:
+    """Runs of consecutive hot hours of a page, with their length, edits, editors and peak."""
+    editors = materialize(act.page_user_activity(month_revisions(spark, tables))
+                          .select("event_timestamp", "page_title", "user", "edits"), "editor-hours")
+    cells = editors.groupBy("event_timestamp", "page_title").agg(F.sum("edits").alias("rev_cnt"), F.count("*").alias("user_cnt"))
+    hot = act.filter_hot(cells, min_edits, min_users, "rev_cnt", "user_cnt")
+    return act.hot_episodes(hot, editors)
+
+
+def page_rename_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Historical titles of articles and the current titles they lead to."""
+    return titles.rename_map(rv.article_revisions(read_table(spark, tables, "wiki_history"), None, None, columns=[
+        "revision_id", "event_timestamp", "page_id", "page_title_historical", "page_title"]))

@@ -11,11 +11,12 @@ nor an integer, is quarantined with its file and line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from editsurge.functions.time import utc_from_text
+from editsurge.session import materialize
 
 S, L, I, B, TS = "string", "long", "int", "boolean", "timestamp"
 
@@ -50,6 +51,17 @@ DUMP_COLUMNS = [
 N_FIELDS = len(DUMP_COLUMNS)
 FIELD_INDEX = {name: i for i, (name, _) in enumerate(DUMP_COLUMNS)}
 
+# The columns of the typed history table.
+HISTORY_COLUMNS = [
+    "wiki_db", "event_entity", "event_type", "event_timestamp", "event_comment", "event_user_id",
+    "event_user_text_historical", "event_user_text", "event_user_groups", "event_user_is_bot_by",
+    "event_user_is_anonymous", "event_user_is_temporary", "event_user_is_permanent", "event_user_revision_count",
+    "page_id", "page_title_historical", "page_title", "page_namespace", "page_is_redirect", "page_is_deleted",
+    "page_creation_timestamp", "revision_id", "revision_parent_id", "revision_minor_edit", "revision_text_bytes",
+    "revision_text_bytes_diff", "revision_text_sha1", "revision_is_identity_reverted", "revision_is_identity_revert",
+    "revision_tags",
+]
+
 _TYPES = {S: T.StringType(), L: T.LongType(), I: T.IntegerType(), B: T.BooleanType(), TS: T.TimestampType()}
 DUMP_SCHEMA = T.StructType([T.StructField(n, _TYPES[t]) for n, t in DUMP_COLUMNS])
 
@@ -120,11 +132,27 @@ def read_history_lines(lines: DataFrame, keep: list[str] | None = None) -> tuple
     return rows, bad
 
 
+def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
+    """``file_name`` (without a compression suffix), ``line_no`` (from 0) and ``line`` of text files.
+
+    A large file is read in blocks by several tasks. Rows of a block stay in order, so a
+    line's number is its place in the block plus the lines of the file's earlier blocks.
+    The lines are written once before they are counted, which also decompresses them once.
+    """
+    raw = materialize(spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")), "dump-lines")
+    blocks = raw.groupBy("file", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    name = F.regexp_replace(F.url_decode(F.element_at(F.split("file", "/"), -1)), r"\.(bz2|gz|zst|lz4|snappy|deflate)$", "")
+    return raw.join(blocks, ["file", "block"]).select(
+        name.alias("file_name"), (F.col("place") - F.col("first") + F.col("before")).alias("line_no"), "line")
+
+
 def read_history_dump(spark: SparkSession, paths, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Read headerless dump files (plain or compressed text) into typed rows and quarantine."""
-    raw = (spark.read.text(paths, lineSep="\n").withColumn("file_name", F.element_at(F.split(F.input_file_name(), "/"), -1)))
-    lines = raw.withColumnRenamed("value", "line").withColumn("line_no", F.lit(None).cast("long"))
-    return read_history_lines(lines, keep)
+    return read_history_lines(read_numbered_lines(spark, paths), keep)
 
 
 def line_quality(lines: DataFrame) -> DataFrame:

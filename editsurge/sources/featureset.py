@@ -30,7 +30,8 @@ def with_roles(df: DataFrame, keys=KEYS, target: str | None = TARGET, features=F
 
 
 def write_feature_set(df: DataFrame, path: str, extra: list[str] | None = None) -> None:
-    with_roles(df, extra=extra).write.mode("overwrite").parquet(path)
+    """Write keys, target (where there is one), features and extras with their roles."""
+    with_roles(df, target=TARGET if TARGET in df.columns else None, extra=extra).write.mode("overwrite").parquet(path)
 
 
 def read_feature_set(spark: SparkSession, path: str) -> DataFrame:

@@ -19,9 +19,15 @@ ITEM_SCHEMA = T.StructType([
 
 
 def write_items(df: DataFrame, path: str) -> None:
-    """JSON lines; Spark's writer leaves out null fields, so a missing thumbnail is absent."""
-    df.select([f.name for f in ITEM_SCHEMA.fields]).write.mode("overwrite").option("ignoreNullFields", "true").json(path)
+    """JSON lines; Spark's writer leaves out null fields, so a missing thumbnail is absent.
 
+    A ``probability`` is written where the rows have one.
+    """
+    more = [c for c in ("probability",) if c in df.columns]
+    df.select([f.name for f in ITEM_SCHEMA.fields] + more).write.mode("overwrite").option("ignoreNullFields", "true").json(path)
 
-def read_items(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ITEM_SCHEMA).json(path)
+
+def read_items(spark: SparkSession, path: str, probability: bool = False) -> DataFrame:
+    """Written items; with ``probability`` also that of class 1."""
+    more = [T.StructField("probability", T.DoubleType())] if probability else []
+    return spark.read.schema(T.StructType(ITEM_SCHEMA.fields + more)).json(path)

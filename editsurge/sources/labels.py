@@ -8,6 +8,8 @@ text stay apart: null is written as an empty field, empty text as ``""``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,11 +41,15 @@ SHEET_SCHEMA = T.StructType([
 ])
 
 
-def write_label_sheet(df: DataFrame, path: str) -> None:
-    """Write a candidate sheet (``label``, ``second_class``, ``comment`` columns) as CSV."""
+def write_label_sheet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write a sheet (``label``, ``second_class``, ``comment`` columns) as CSV.
+
+    Columns of a sheet that ``df`` lacks are left out; the reader gives them as null.
+    """
     out = df.withColumnsRenamed({"label": CLASS_HEADER, "second_class": SECOND_CLASS_HEADER,
                                  "comment": COMMENT_HEADER})
-    out.select([f.name for f in SHEET_SCHEMA.fields]).write.mode("overwrite").options(**_CSV).csv(path)
+    fields = [f"`{f.name}`" for f in SHEET_SCHEMA.fields if f.name in out.columns]
+    out.select(*fields, *partition_by).write.mode("overwrite").options(**_CSV).partitionBy(*partition_by).csv(path)
 
 
 def read_label_sheet(spark: SparkSession, path: str) -> DataFrame:
@@ -73,3 +79,16 @@ def read_label_sheet(spark: SparkSession, path: str) -> DataFrame:
 def write_counts_table(df: DataFrame, path: str) -> None:
     """Write the full counts table, with its row positions, as CSV."""
     df.write.mode("overwrite").options(**_CSV).csv(path)
+
+
+def read_hand_sheets(spark: SparkSession, sheets: dict[str, str]) -> DataFrame:
+    """Sheets as people hand them in, by version: each file has its own header and column order.
+
+    An empty text field is ``''``, since such a sheet cannot tell it from a missing one.
+    """
+    def one(version: str, path: str) -> DataFrame:
+        text = [F.coalesce(c, F.lit("")).alias(c) for c in ("page_title", "label", "second_class", "comment")]
+        return read_label_sheet(spark, path).select(
+            F.lit(version).alias("sheet_version"), F.col("counts_row").alias("sheet_row"), "event_timestamp", *text)
+
+    return reduce(DataFrame.unionByName, [one(v, p) for v, p in sheets.items()])
