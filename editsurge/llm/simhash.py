@@ -105,25 +105,33 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return home.join(copy, ["segment", "anchor"]).where(near).select("a", "b").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle: int = 4,
-                          max_bits: int = 4) -> DataFrame:
-    """``id``, ``fingerprint`` and ``group_id``, the smallest id reachable over links, of every row."""
-    rows = materialize(fingerprints(docs, id_col, text, shingle), "fingerprints")
+def _group_prints(rows: DataFrame, max_bits: int = 4) -> DataFrame:
+    """``fingerprint`` and ``group_id``, the smallest id reachable over links, of every distinct fingerprint."""
     prints = materialize(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     linked = connected_components(linked_fingerprints(prints.select("fingerprint"), max_bits))
     member = prints.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     smallest = (member.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("group_id")))
-    groups = materialize(member.join(smallest, "component", "left")
-                         .select("fingerprint", F.coalesce("group_id", "first_id").alias("group_id")), "fingerprint-groups")
-    return rows.join(groups, "fingerprint").select("id", "fingerprint", "group_id")
+    return materialize(member.join(smallest, "component", "left")
+                       .select("fingerprint", F.coalesce("group_id", "first_id").alias("group_id")), "fingerprint-groups")
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle: int = 4,
+                          max_bits: int = 4) -> DataFrame:
+    """``id``, ``fingerprint`` and ``group_id``, the smallest id reachable over links, of every row."""
+    rows = materialize(fingerprints(docs, id_col, text, shingle), "fingerprints")
+    return rows.join(_group_prints(rows, max_bits), "fingerprint").select("id", "fingerprint", "group_id")
 
 
-def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle: int = 4,
+                           max_bits: int = 4) -> DataFrame:
     """``docs`` with one row for each group of near duplicates: that of the smallest id.
 
-    Rows without an id are kept only where their whole group has none, one for each fingerprint.
+    Ids need not be unique or present: rows are told apart by their place in a written copy of
+    the table, and a row without an id is kept only where its whole group has none.
     """
-    named = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
-    groups = near_duplicate_groups(docs, id_col, text, **options)
-    first = groups.where("id <=> group_id").select("id").distinct()
-    return (named.join(first, named["id"].eqNullSafe(first["id"]), "left_semi").dropDuplicates(["id"]).select("row.*"))
+    placed = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")), "placed-rows")
+    name = F.col("row").getField(id_col)
+    keyed = placed.select(F.struct(name.isNull().alias("nameless"), name.alias("name"), "place").alias("key"),
+                          F.col("row").getField(text).alias("text"))
+    first = _group_prints(materialize(fingerprints(keyed, "key", "text", shingle), "fingerprints"), max_bits)
+    return placed.join(first.select("group_id.place").distinct(), "place", "left_semi").select("row.*")

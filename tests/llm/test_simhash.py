@@ -50,6 +50,15 @@ def test_groups_equal_brute_force_with_odd_rows(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_different_texts_are_kept_whatever_their_ids(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(200)) for w in ("red", "blue", "green", "grey"))
+    # Made-up rows: texts without an id, and two texts that share one, of which the first is also there as a copy.
+    rows = [(None, one), (None, two), (None, two.upper()), (7, three), (7, four), (3, three), (None, four)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept if r.text.lower() != two) == sorted([(0, one), (3, three), (7, four)])
+    assert [r.doc_id for r in kept if r.text.lower() == two] == [None]
+
+
 def test_fingerprint_counts_repeated_shingles_over_blocks(monkeypatch):
     text = " ".join(f"w{i % 97}" for i in range(1000))
     whole = simhash.fingerprint(text)
