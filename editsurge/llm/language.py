@@ -103,10 +103,15 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", max
                     sample_chars: int = 20_000) -> list[tuple[str, str, np.ndarray]]:
     """Language, alphabet and automaton of every labelled language."""
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    # A share of each language by hash, so that what is ranked below stays as small for any input.
-    sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("n")), "language-sizes")
-    draw = F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(1 << 40)) / float(1 << 40)
-    some = (labelled.join(sizes, "lang").where(draw * F.col("n") <= 2 * max_texts).select("lang", "text").distinct()
+    # Distinct texts of each language are drawn by the width of a hash, which halves in number with each bit less, so that
+    # what is ranked below stays small for any input and yet never holds fewer than max_texts of them, or all.
+    drawn = F.xxhash64(F.lit(1), "text")
+    widths = (labelled.select("lang", drawn.alias("hash")).distinct()
+              .groupBy("lang", F.length(F.bin("hash")).alias("width")).agg(F.count("*").alias("n"))
+              .withColumn("upto", F.sum("n").over(Window.partitionBy("lang").orderBy("width"))))
+    widest = materialize(widths.groupBy("lang").agg(F.coalesce(F.min(F.when(F.col("upto") >= max_texts, F.col("width"))), F.lit(64))
+                                                    .alias("widest")), "language-draws")
+    some = (labelled.join(widest, "lang").where(F.length(F.bin(drawn)) <= F.col("widest")).select("lang", "text").distinct()
             .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
             .where(F.col("place") <= max_texts))
 

@@ -41,6 +41,14 @@ def test_languages_of_held_out_and_odd_texts(spark):
     assert {r.lang for r in language.identify_languages(docs, language.learn_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_languages_made_of_copies_are_learned(spark):
+    # Made-up languages of one text each, repeated far more often than texts are drawn.
+    texts = spark.createDataFrame([(f"l{i}", f"{chr(97 + i) * 3} {chr(98 + i) * 2}") for i in range(12)], "lang string, text string")
+    copies = texts.crossJoin(spark.range(500).select("id"))
+    models = language.learn_languages(copies, max_texts=20)
+    assert [m[0] for m in models] == sorted(f"l{i}" for i in range(12))
+
+
 def test_toxicity_of_held_out_and_odd_texts(spark):
     rng = random.Random(3)  # the insults are made-up words
     text = lambda toxic: " ".join([*sentence(rng, "aa").split(), *(["grobnikus", "flurpwurst"] if toxic else [])])
