@@ -5,7 +5,7 @@ what a node shows (its text) and of how it shows it (the tags inside) over the h
 its importance: a branch that looks and reads the same on page after page belongs to the
 site, not to the page, and is removed from each of its pages. Branches whose element or name
 says what they are (menus, footers, adverts, forms, reader comments and the like) are removed
-from every page. Text in an ``article`` or ``main`` element is the page's own even where other
+from every page, unless they hold the page's article. Text in an ``article`` or ``main`` element is the page's own even where other
 pages copy it; if a page has such an element, only its text is kept.
 
 Defined results: null or empty html gives empty text; a page without a url belongs to the
@@ -35,18 +35,45 @@ _BLOCKS = frozenset("address article aside blockquote body caption center dd det
                     " h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th"
                     " thead tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Elements, and words in their class, id or role, that are never a page's own text.
+#: Elements that are never a page's own text.
 _FOREIGN = frozenset("aside button dialog footer form head menu nav select".split())
-_FOREIGN_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies"
-                           " disqus footer menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsor"
-                           " sponsored subscribe".split())
-_HEADERS = frozenset(["header", "masthead"])  # of the site; an article's own header is its text
+_PLACE = "(?:(?:site|page|main|top|bottom|left|right)-)?"
+#: Whole class tokens, ids and roles that say the same: a name alone, with its place, or with the kind of its box.
+_FOREIGN_NAME = re.compile(
+    _PLACE + "(?:ads?|advert|advertisement|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|menu|nav|navbar|navigation"
+    "|newsletter|notice|popup|promo|related|share|sidebar|social|sponsor|sponsored|subscribe)"
+    "(?:-(?:area|articles|banner|bar|block|box|buttons?|container|form|icons|inner|links|list|menu|notice|popup|posts|section|signup|slot|thread"
+    "|unit|widget|wrap|wrapper))?[-0-9]*")
+_HEADER_NAME = re.compile(_PLACE + "(?:header|masthead)")  # of the site; an article's own header is its text
+#: How a block stands: the page's own, in an article inside a foreign element, or foreign.
+_OWN, _DOUBTFUL, _FOREIGN_TEXT = range(3)
+
+
+def _is_foreign(tag: str, tokens: list[str], own: int) -> bool:
+    return (tag in _FOREIGN or any(map(_FOREIGN_NAME.fullmatch, tokens))
+            or not own and (tag == "header" or any(map(_HEADER_NAME.fullmatch, tokens))))
+
+
+def _settle(found: list[tuple[int, int, tuple]], doubtful: int) -> list[tuple[str, bool, str, str]]:
+    """The own blocks; also those of an article in a foreign element, if that is the article of the page.
+
+    It is if the page has no other text, or if it is the only such article, there is none
+    elsewhere and it is longer than the rest. Readers' comments and teasers are often articles too.
+    """
+    sure = [b for standing, _, b in found if standing == _OWN]
+    maybe = [b for standing, _, b in found if standing == _DOUBTFUL]
+    size = lambda blocks: sum(len(b[2]) for b in blocks)
+    other = any(own == 2 for standing, own, _ in found if standing == _OWN)
+    if not sure or doubtful == 1 and not other and size(maybe) > size(sure):
+        return [b for _, _, b in found]
+    return sure
 
 
 def text_blocks(page: str | None) -> list[tuple[str, bool, str, str]]:
     """The page's own blocks in order: element path, whether in an article, text, tags inside."""
     page, at, out = page or "", 0, []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, foreign, in article
+    stack: list[tuple[str, str, int, int]] = [("", "", _OWN, 0)]  # tag, path, standing, in main (1) or an article (2)
+    doubtful = 0
     text: list[str] = []
     inner: list[str] = []
 
@@ -54,13 +81,13 @@ def text_blocks(page: str | None) -> list[tuple[str, bool, str, str]]:
         words = " ".join("".join(text).split())
         if words:
             block = next(s for s in reversed(stack) if s[0] in _BLOCKS or not s[0])
-            out.append((block[1], block[3], words, " ".join(inner)))
+            out.append((block[2], block[3], (block[1], block[3] > 0, words, " ".join(inner))))
         text.clear(), inner.clear()
 
     while at < len(page):
         m = _MARKUP.search(page, at)
         piece = page[at:m.start() if m else len(page)]
-        if piece and not stack[-1][2]:
+        if piece and stack[-1][2] != _FOREIGN_TEXT:
             text.append(html.unescape(piece))
         if not m:
             break
@@ -88,17 +115,24 @@ def text_blocks(page: str | None) -> list[tuple[str, bool, str, str]]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] in _BLOCKS), 0)
             if depth and stack[depth][0] == tag:
                 del stack[depth:]
-        _, path, foreign, own = stack[-1]
-        names = [w for found in _NAMES.findall(m[3] or "") for w in re.split(r"[^a-z]+", "".join(found).lower()) if w]
-        own = own or tag in ("article", "main")
-        foreign = foreign or tag in _FOREIGN or not _FOREIGN_NAMES.isdisjoint(names) or not own and not _HEADERS.isdisjoint([tag, *names])
+        _, path, standing, own = stack[-1]
+        tokens = [re.sub("[-_]+", "-", w) for found in _NAMES.findall(m[3] or "") for w in "".join(found).lower().split()]
+        names = {w for token in tokens for w in re.split(r"[^a-z]+", token) if w}
+        level = {"main": 1, "article": 2}.get(tag, 0)
+        if level:
+            if standing == _FOREIGN_TEXT and own < level:
+                standing = _DOUBTFUL
+                doubtful += 1
+            own = max(own, level)
+        elif tag not in ("html", "body") and _is_foreign(tag, tokens, own):
+            standing = _FOREIGN_TEXT
         if tag in _BLOCKS:
-            path = f"{path}/{'.'.join([tag, *sorted(set(names))])}"
+            path = f"{path}/{'.'.join([tag, *sorted(names)])}"
         else:
             inner.append(tag)
-        stack.append((tag, path, foreign, own))
+        stack.append((tag, path, standing, own))
     close()
-    return out
+    return _settle(out, doubtful)
 
 
 def _host(url: str):

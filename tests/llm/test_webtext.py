@@ -16,3 +16,15 @@ def test_main_text_of_articles_and_of_pages_without(spark):
     assert [got[i] for i in (1, 2, 3)] == ["", "", "just text"]
     assert [got[10 + i] for i in range(8)] == [f"Text number {i}\nand more {i * 7}" for i in range(8)]
     assert webtext.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_names_of_wrappers_do_not_hide_the_article():
+    read = lambda page: [text for _, _, text, _ in webtext.text_blocks(page)]
+    for page in ("<body class='has-sidebar'><article>own</article>", "<div class='page no-ads'><article>own</article></div>",
+                 "<article class='post comments-open'>own</article>", "<html class=cookie><body id=banner><main role=navigation>own</main>",
+                 "<div class='social'><main><article>own</article></main></div>", "<main><div class=promo><article>own</article></div></main>",
+                 "<form id=page><a>x</a><article>own</article></form>", "<body class=ads><div class='with-sidebar'>own</div>",
+                 "<article>own<div id=comments><article class=comment>a much longer remark</article></div></article>",
+                 "<main>own<ol class=comment-list><li><article>first remark</article><li><article>second</article></ol></main>",
+                 "<div class='site_header'>s</div><div class='ad-slot-3'>s</div><div class='top cookie-notice'>s</div><p>own"):
+        assert read(page) == ["own"], page
