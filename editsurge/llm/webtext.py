@@ -3,10 +3,15 @@
 The pages of a host are merged into one tree whose nodes are element paths. The entropy of
 what a node shows (its text) and of how it shows it (the tags inside) over the host's pages is
 its importance: a branch that looks and reads the same on page after page belongs to the
-site, not to the page, and is removed from each of its pages. Branches whose element or name
-says what they are (menus, footers, adverts, forms, reader comments and the like) are removed
-from every page, unless they hold the page's article. Text in an ``article`` or ``main`` element is the page's own even where other
-pages copy it; if a page has such an element, only its text is kept.
+site, not to the page, and is removed from each of its pages. In an ``article`` or ``main``
+element single blocks are judged, by the information in meeting them there; being in such an
+element adds to their importance, so only what nearly all pages repeat is removed. Branches
+whose element or name says what they are (menus, footers, adverts, forms, reader comments and
+the like) are removed from every page, unless they hold the page's article.
+
+If a page has an article, its text is what remains of that. An article of which less than a
+tenth would remain is a copy of others and kept whole, unless the page has more text outside.
+Pages with the same text count as one.
 
 Defined results: null or empty html gives empty text; a page without a url belongs to the
 host ``''``; broken markup is read like browsers do, as far as it goes; repeated rows give the
@@ -139,32 +144,51 @@ def _host(url: str):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)", 1))
 
 
-def site_branches(pages: DataFrame, url: str = "url", page: str = "html", least_pages: int = 5, importance: float = 0.3) -> DataFrame:
-    """Paths outside articles that repeat from page to page: ``host``, ``paths``."""
+def _node(path: str, text: str = "") -> int:
+    """Key of a path, or of a block of text at it."""
+    return xxhash.xxh64_intdigest(f"{path}\n{text}".encode("utf-8", "surrogatepass")) >> 1
+
+
+def site_branches(pages: DataFrame, url: str = "url", page: str = "html", least_pages: int = 5, importance: float = 0.3,
+                  article: float = 0.25) -> DataFrame:
+    """What repeats from page to page: ``host``, ``nodes`` (keys of paths, and of single blocks in articles).
+
+    ``article``: what being in an article adds to the importance of a block.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
             for host, source in zip(b.column(0).to_pylist(), b.column(1)):
-                nodes: dict[str, list] = {}
-                for path, own, text, tags in text_blocks(source.as_py()):
-                    if not own:
-                        nodes.setdefault(path, [[], []])[0].append(text)
-                        nodes[path][1].append(tags)
-                rows += [(host, path, *[xxhash.xxh64_intdigest("\n".join(x)) >> 1 for x in shown]) for path, shown in nodes.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, types)],
-                                             ["host", "path", "content", "style"])
-
-    types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
-    seen = materialize(map_arrow(pages, run, "host string, path string, content bigint, style bigint", _host(url).alias("host"), page), "site-nodes")
+                found = text_blocks(source.as_py())
+                whole = _node("", "\n".join(b[2] for b in found))
+                nodes: dict[str, tuple] = {}
+                for path, own, text, tags in found:
+                    shown = nodes.setdefault(path, (own, [], []))
+                    shown[1].append(text), shown[2].append(tags)
+                rows += [(host, whole, _node(path), own, _node("", "\n".join(texts)), _node("", "\n".join(tags)),
+                          list({_node(path, t) for t in texts}) if own else []) for path, (own, texts, tags) in nodes.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, types)],
+                                             ["host", "page", "node", "own", "content", "style", "blocks"])
+
+    types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+    seen = materialize(map_arrow(pages, run, "host string, page bigint, node bigint, own boolean, content bigint, style bigint, blocks array<bigint>",
+                                 _host(url).alias("host"), page), "site-nodes")
+    place = ["host", "node", "own"]
+    once = materialize(seen.groupBy(*place, "page").agg(F.min("content").alias("content"), F.min("style").alias("style")), "site-pages")
     entropy = []
     for shown in ("content", "style"):  # of the shares of pages that show the same, over that of as many different pages
         n = F.sum("n")
-        entropy.append(seen.groupBy("host", "path", shown).agg(F.count("*").alias("n")).groupBy("host", "path").agg(
+        entropy.append(once.groupBy(*place, shown).agg(F.count("*").alias("n")).groupBy(*place).agg(
             n.alias("pages"), ((F.log(n) - F.sum(F.col("n") * F.log("n")) / n) / F.log(F.greatest(n, F.lit(2)))).alias(shown)))
-    low = (entropy[0].join(entropy[1].drop("pages"), ["host", "path"])
-           .where((F.col("pages") >= least_pages) & (F.greatest("content", "style") < importance)))
-    return materialize(low.groupBy("host").agg(F.collect_list("path").alias("paths")), "site-branches")
+    often = F.col("pages") >= least_pages
+    branches = (entropy[0].join(entropy[1].drop("pages"), place)
+                .where(often & ~F.col("own") & (F.greatest("content", "style") < importance)).select("host", "node"))
+    met = (seen.select(*place, "page", F.explode("blocks").alias("block")).distinct()
+           .groupBy(*place, "block").agg(F.count("*").alias("n")).where(F.col("n") > 1))
+    blocks = (met.join(entropy[0].where(often), place)
+              .where(F.log(F.col("pages") / F.col("n")) / F.log("pages") + article < importance).select("host", F.col("block").alias("node")))
+    return materialize(branches.unionByName(blocks).groupBy("host").agg(F.collect_set("node").alias("nodes")), "site-branches")
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url: str = "url", page: str = "html", **options) -> DataFrame:
@@ -175,13 +199,15 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url: str = "url
         for b in batches:
             texts = []
             for source, site in zip(b.column(2), b.column(3).to_pylist()):
-                blocks = text_blocks(source.as_py())
-                if any(own for _, own, _, _ in blocks):
-                    texts.append("\n".join(text for _, own, text, _ in blocks if own))
-                else:
-                    texts.append("\n".join(text for path, _, text, _ in blocks if not site or path not in site))
+                blocks, low = text_blocks(source.as_py()), frozenset(site or ())
+                whole = [text for _, own, text, _ in blocks if own]
+                kept = [text for path, own, text, _ in blocks if own and _node(path, text) not in low] if low else whole
+                if 10 * sum(map(len, kept)) <= sum(map(len, whole)):
+                    rest = [text for path, own, text, _ in blocks if not own and _node(path) not in low]
+                    kept = max(whole, rest, key=lambda texts: sum(map(len, texts)))
+                texts.append("\n".join(kept))
             yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string())], ["id", "url", "text"])
 
     rows = pages.select(F.col(id_col).alias("id"), F.col(url).alias("url"), F.col(page).alias("html"), _host(url).alias("host"))
     return map_arrow(rows.join(branches, "host", "left"), run, f"id {pages.schema[id_col].dataType.simpleString()}, url string, text string",
-                     "id", "url", "html", "paths")
+                     "id", "url", "html", "nodes")

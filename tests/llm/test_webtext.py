@@ -28,3 +28,17 @@ def test_names_of_wrappers_do_not_hide_the_article():
                  "<main>own<ol class=comment-list><li><article>first remark</article><li><article>second</article></ol></main>",
                  "<div class='site_header'>s</div><div class='ad-slot-3'>s</div><div class='top cookie-notice'>s</div><p>own"):
         assert read(page) == ["own"], page
+
+
+def test_what_a_site_repeats_in_its_articles_is_removed(spark):
+    # Made-up sites: the same box in every main element, pages that are near copies of each other, and an article that is a box itself.
+    story = " ".join(f"word{i}" for i in range(40))
+    boxes = [f"<main><p>Text number {i}</p><p>Get our letter</p><div><b>Ann</b> writes here</div></main>" for i in range(8)]
+    copies = [f"<article><h1>Title</h1><p>{story}</p><p>Read {i} times</p></article>" for i in range(8)]
+    teasers = [f"<article>Our offer</article><div>Long text number {i}</div>" for i in range(8)]
+    pages = spark.createDataFrame([(10 * k + i, f"http://site{k}/{i}", p) for k, site in enumerate([boxes, copies, teasers]) for i, p in enumerate(site)],
+                                  "page_id long, url string, html string")
+    got = {r.id: r.text for r in webtext.extract_main_text(pages).collect()}
+    assert [got[i] for i in range(8)] == [f"Text number {i}" for i in range(8)]
+    assert [got[10 + i] for i in range(8)] == [f"Title\n{story}\nRead {i} times" for i in range(8)]
+    assert [got[20 + i] for i in range(8)] == [f"Long text number {i}" for i in range(8)]
