@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editsurge.llm import decontamination, language, packing, pii, quality, scoring, simhash, tokenfiles, toxicity, webtext
+from editsurge.llm import decontamination, language, packing, pii, quality, retrieval, scoring, simhash, tokenfiles, toxicity, webtext
 from editsurge.llm.common import crc_fold
 from editsurge.llm.tokens import load_encoder
 from editsurge.session import fresh_dir
@@ -91,3 +91,11 @@ def score_document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text", (~held_out("doc_id")).alias("learn"))
     return scoring.score_texts(docs).withColumn("held_out", held_out("id")).select(
         F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def find_nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others, in steps of 1/256."""
+    step = lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256))  # null for what is not finite
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", F.transform("embedding", step).alias("vector"))
+    return retrieval.top_products(vectors, F.col("vec_id") % 50 == 0).select(
+        "query_id", F.col("rank").cast("int"), F.col("id").alias("vec_id"), "score")
