@@ -2,10 +2,12 @@
 that has the feature columns, save with the feature order, load without refitting.
 
 - ``random_forest`` and ``boosted_trees``: MLlib trees on the raw features.
-- ``linear_svc``: compressed features, standardised on the training rows, then a
-  squared-hinge linear SVM (``editsurge.ml.svm``).
-- ``mlp``: compressed and standardised features into a perceptron with two hidden layers
-  of 8; positives are repeated ``pos_weight`` times as their class weight.
+- ``linear_svc``: compressed features, scaled by figures of the training rows, then a linear
+  SVM with the hinge or squared hinge loss (``editsurge.ml.svm``).
+- ``mlp``: compressed and scaled features into a small net trained in mini-batches, positives
+  weighted ``pos_weight`` (``editsurge.ml.net``).
+
+Scaling is ``standard`` (mean and deviation) or ``robust`` (median and interquartile range).
 
 Scoring adds ``prediction`` (0/1), ``probability`` (of class 1) and ``logit``.
 """
@@ -15,18 +17,18 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editsurge.functions.stats import sigmoid
-from editsurge.ml import scaling, svm
+from editsurge.ml import net, scaling, svm
 from editsurge.operators.features import FEATURES, compress_features, compressed
 
-FAMILIES = ["random_forest", "boosted_trees", "linear_svc", "mlp"]
+SCALED_FAMILIES = ["linear_svc", "mlp"]
+FAMILIES = ["random_forest", "boosted_trees", *SCALED_FAMILIES]
 
 
 def _numeric(df: DataFrame, cols) -> DataFrame:
@@ -111,7 +113,7 @@ def _fit_trees(train: DataFrame, family: str, params: dict, seed: int, features=
 
 
 class ScaledModel(Model):
-    """Compression and a standard scaler fitted on training rows, then a linear or neural model."""
+    """Compression and a scaler fitted on training rows, then a linear or neural model."""
 
     def __init__(self, family: str, center: dict, scale: dict, features=FEATURES):
         super().__init__(features)
@@ -146,54 +148,47 @@ def _scaled_exprs(model: ScaledModel):
 
 
 class MLPModel(ScaledModel):
-    def __init__(self, center, scale, pipeline: PipelineModel, features=FEATURES):
+    def __init__(self, center, scale, weights, sizes, features=FEATURES):
         super().__init__("mlp", center, scale, features)
-        self.pipeline = pipeline
+        self.weights, self.sizes = np.asarray(weights, dtype=float), list(sizes)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        names = {c: f"_s_{i}" for i, c in enumerate(self.features)}
-        prepared = df.withColumns({names[c]: e for c, e in _scaled_exprs(self).items()})
-        out = self.pipeline.transform(prepared)
-        raw = vector_to_array(F.col("rawPrediction"))
-        return (out.withColumn("logit", raw[1] - raw[0])
+        return (net.with_logit(df, F.array(*_scaled_exprs(self).values()), self.weights, self.sizes)
                 .withColumn("probability", sigmoid(F.col("logit")))
-                .withColumn("prediction", (F.col("logit") >= 0).cast("int"))
-                .drop("features", "rawPrediction", *names.values()))
+                .withColumn("prediction", (F.col("logit") >= 0).cast("int")))
+
+    def extra_meta(self) -> dict:
+        return {**super().extra_meta(), "weights": self.weights.tolist(), "sizes": self.sizes}
 
     def _save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        return None
 
 
-def _fit_scaler(train: DataFrame, features):
-    return scaling.standard_fit(compress_features(train), features)
+def fit_scaler(train: DataFrame, method: str = "standard", features=FEATURES) -> tuple[dict, dict]:
+    """Centre and scale of every compressed feature over the rows of ``train``."""
+    fit = {"standard": scaling.standard_fit, "robust": scaling.robust_fit}[method]
+    return fit(compress_features(train), features)
 
 
-def fit_model(train: DataFrame, family: str, params: dict, seed: int, features=FEATURES) -> Model:
-    """Fit one model of ``family`` with ``params`` on the rows of ``train`` only."""
+def fit_model(train: DataFrame, family: str, params: dict, seed: int, features=FEATURES, scaler: tuple[dict, dict] | None = None) -> Model:
+    """Fit one model of ``family`` with ``params`` on the rows of ``train`` only.
+
+    ``scaler``: what ``fit_scaler`` gave for the same rows, if it is already known.
+    """
     if family in ("random_forest", "boosted_trees"):
         return _fit_trees(train, family, params, seed, features)
-    center, scale = _fit_scaler(train, features)
+    if family not in FAMILIES:
+        raise ValueError(f"unknown model family {family!r}")
+    center, scale = scaler or fit_scaler(train, params.get("scale", "standard"), features)
+    scaled = _scaled_exprs(ScaledModel(family, center, scale, features))
     if family == "linear_svc":
-        probe = ScaledModel("linear_svc", center, scale, features)
-        prepared = train.select("target", *[e.alias(c) for c, e in _scaled_exprs(probe).items()])
-        w = svm.fit_squared_hinge(prepared, features, "target", c=float(params.get("c", 1.0)))
+        prepared = train.select("target", *[e.alias(c) for c, e in scaled.items()])
+        w = svm.fit_svm(prepared, features, "target", c=float(params.get("c", 1.0)), loss=params.get("loss", "squared_hinge"))
         return LinearSVCModel(center, scale, w, features)
-    if family == "mlp":
-        probe = ScaledModel("mlp", center, scale, features)
-        names = {c: f"_s_{i}" for i, c in enumerate(features)}
-        weight = int(params.get("pos_weight", 3))
-        rows = train.select(F.col("target").cast("double").alias("target"),
-                            *[e.alias(names[c]) for c, e in _scaled_exprs(probe).items()])
-        rows = rows.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.when(F.col("target") == 1, weight)
-                                                                .otherwise(1)))).drop("_rep")
-        width, hidden = int(params.get("width", 8)), int(params.get("hidden", 2))
-        layers = [len(features)] + [width] * hidden + [2]
-        clf = MultilayerPerceptronClassifier(labelCol="target", featuresCol="features", layers=layers, seed=seed,
-                                             blockSize=int(params.get("batch_size", 64)),
-                                             maxIter=int(params.get("max_iter", 100)))
-        assembler = VectorAssembler(inputCols=list(names.values()), outputCol="features")
-        return MLPModel(center, scale, Pipeline(stages=[assembler, clf]).fit(rows), features)
-    raise ValueError(f"unknown model family {family!r}")
+    shape = {"hidden": int(params.get("hidden", 2)), "width": int(params.get("width", 8))}
+    options = {k: params[k] for k in ("passes", "batch_size", "rate", "dropout", "pos_weight") if k in params}
+    weights = net.fit_net(train, F.array(*scaled.values()), F.col("target"), len(features), seed, **shape, **options)
+    return MLPModel(center, scale, weights, [len(features), *[shape["width"]] * shape["hidden"], 1], features)
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
@@ -209,5 +204,5 @@ def load_model(spark: SparkSession, path: str) -> Model:
     if family == "linear_svc":
         return LinearSVCModel(meta["center"], meta["scale"], meta["weights"], features)
     if family == "mlp":
-        return MLPModel(meta["center"], meta["scale"], PipelineModel.load(f"{path}/pipeline"), features)
+        return MLPModel(meta["center"], meta["scale"], meta["weights"], meta["sizes"], features)
     raise ValueError(f"unknown model family {family!r}")

@@ -1,8 +1,8 @@
 """Feature scalers fitted on training rows only, applied to every row.
 
 Statistics are small (a few numbers per feature) and are brought to the driver as
-literals; the rows never are. Exact quantiles use a bracketing pass so that no task
-holds more than a bounded slice of any column.
+literals; the rows never are. Exact quantiles come from histograms that are narrowed in
+passes, so no task sorts or holds a column.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 
 def _spread(low: float | None, high: float | None, scale: float | None) -> float:
@@ -41,64 +40,51 @@ def standard_scale(df: DataFrame, cols, fit_on: DataFrame) -> DataFrame:
     return _apply(df, cols, center, scale)
 
 
-def _long(df: DataFrame, cols) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])
-    return df.select(F.explode(pairs).alias("p")).select("p.feature", "p.value").where(F.col("value").isNotNull())
+def _histogram(df: DataFrame, cols, intervals: dict[int, list[tuple[float, float]]], bins: int) -> dict:
+    """Count, least and greatest value of every filled bin of each column's intervals, keyed (column, interval)."""
+    interval = lambda k, lo, hi: F.struct(F.lit(k).alias("at"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+    cells = F.array(*[F.struct(F.lit(i).alias("feature"), F.col(cols[i]).cast("double").alias("value"),
+                               F.array(*[interval(k, *ends) for k, ends in enumerate(found)]).alias("intervals")) for i, found in intervals.items()])
+    held = (df.select(F.inline(cells))
+            .select("feature", "value", F.get(F.filter("intervals", lambda i: F.col("value").between(i.lo, i.hi)), F.lit(0)).alias("i")).where("i IS NOT NULL"))
+    share = (F.col("value") / 2 - F.col("i.lo") / 2) / (F.col("i.hi") / 2 - F.col("i.lo") / 2)  # halves cannot overflow
+    rows = (held.groupBy("feature", "i.at", F.least(F.floor(share * bins), F.lit(bins - 1)).alias("bin"))
+            .agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect())
+    out: dict = {}
+    for r in sorted(rows, key=lambda r: r.bin):
+        out.setdefault((r.feature, r["at"]), []).append((r.n, r.lo, r.hi))
+    return out
 
 
-def exact_quantiles(df: DataFrame, cols, probs, slice_rows: int = 200_000) -> dict:
+def exact_quantiles(df: DataFrame, cols, probs, bins: int = 256) -> dict:
     """Exact quantiles with linear interpolation between order statistics (position
-    ``q (N - 1)``), for every column, in three distributed passes:
-
-    1. approximate quantiles bracket each needed order statistic between two values;
-    2. rows below the bracket are counted, and the distinct values inside it counted;
-    3. a cumulative count over the (bounded) distinct values inside each bracket finds
-       the exact order statistic.
+    ``q (N - 1)`` among the ``N`` values of a column), nulls left out.
 
-    The approximation accuracy grows with N so that a bracket holds about
-    ``slice_rows`` values at most.
+    Every needed order statistic starts in the interval from the least to the greatest value.
+    Each pass over the rows counts the values of all open intervals in ``bins`` bins and
+    narrows each interval to the values of the one bin that holds the statistic, until a single
+    value is left. A pass reads each value once and returns counts only.
     """
-    long = _long(df, cols)
-    n = df.count()
-    if n == 0:
-        return {c: {q: None for q in probs} for c in cols}
-    accuracy = max(10_000, int(4 * n / slice_rows) + 1)
-    eps = 1.0 / accuracy
-    ranks = sorted({r for q in probs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
-    lo_p = [max(0.0, r / n - 2 * eps) for r in ranks]
-    hi_p = [min(1.0, (r + 1) / n + 2 * eps) for r in ranks]
-    approx = long.groupBy("feature").agg(
-        F.percentile_approx("value", lo_p, accuracy).alias("lo"),
-        F.percentile_approx("value", hi_p, accuracy).alias("hi"),
-        F.min("value").alias("mn"), F.max("value").alias("mx")).collect()
-    brackets = []
-    for row in approx:
-        for j, r in enumerate(ranks):
-            lo = row["mn"] if lo_p[j] == 0.0 else row["lo"][j]
-            hi = row["mx"] if hi_p[j] == 1.0 else row["hi"][j]
-            brackets.append((row["feature"], r, float(lo), float(hi)))
-    spark = df.sparkSession
-    br = F.broadcast(spark.createDataFrame(brackets, "feature string, rank long, lo double, hi double"))
-    joined = long.join(br, "feature")
-    below = (joined.where(F.col("value") < F.col("lo")).groupBy("feature", "rank")
-             .agg(F.count(F.lit(1)).alias("below")))
-    inside = (joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-              .groupBy("feature", "rank", "value").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("feature", "rank").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = (inside.join(below, ["feature", "rank"], "left")
-           .withColumn("below", F.coalesce(F.col("below"), F.lit(0)))
-           .withColumn("upto", F.col("below") + F.sum("n").over(w)))
-    picked = (cum.where(F.col("upto") > F.col("rank")).groupBy("feature", "rank")
-              .agg(F.min("value").alias("v")).collect())
-    stat = {(r["feature"], r["rank"]): r["v"] for r in picked}
-    out = {}
-    for c in cols:
-        out[c] = {}
-        for q in probs:
-            pos = q * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            a, b = stat.get((c, lo)), stat.get((c, hi))
-            out[c][q] = None if a is None or b is None else a + (pos - lo) * (b - a)
+    cols = list(cols)
+    ends = df.agg(*[f(F.col(c).cast("double")).alias(f"{name}_{i}") for i, c in enumerate(cols)
+                    for name, f in (("n", F.count), ("lo", F.min), ("hi", F.max))]).first()
+    sizes = [ends[f"n_{i}"] for i in range(len(cols))]
+    positions = {(i, q): q * (n - 1) for i, n in enumerate(sizes) if n for q in probs}
+    # (column, rank) -> least and greatest value that the statistic can be, and how many values lie below them
+    place = {(i, r): (ends[f"lo_{i}"], ends[f"hi_{i}"], 0) for (i, _), p in positions.items() for r in (math.floor(p), math.ceil(p))}
+    while wide := {k: v for k, v in place.items() if v[0] < v[1]}:
+        intervals = {i: sorted({(lo, hi) for (j, _), (lo, hi, _) in wide.items() if j == i}) for i in sorted({i for i, _ in wide})}
+        counted = _histogram(df, cols, intervals, bins)
+        for (i, rank), (lo, hi, below) in wide.items():
+            for n, least, greatest in counted[i, intervals[i].index((lo, hi))]:
+                if rank < below + n:
+                    place[i, rank] = (least, greatest, below)
+                    break
+                below += n
+    out = {c: dict.fromkeys(probs) for c in cols}
+    for (i, q), p in positions.items():
+        a, b = place[i, math.floor(p)][0], place[i, math.ceil(p)][0]
+        out[cols[i]][q] = a + (p - math.floor(p)) * (b - a)
     return out
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editsurge.ml.metrics import METRICS, metrics_from_counts
-from editsurge.ml.models import Model, fit_model
+from editsurge.ml.models import SCALED_FAMILIES, Model, fit_model, fit_scaler
 from editsurge.session import materialize
 
 
@@ -75,39 +75,81 @@ def role_tables(rows: DataFrame, folds: DataFrame, k: int):
              data.where((F.col("fold") == f) & (F.col("role") == "test"))) for f in range(k)]
 
 
-def grid_search(train_rows: DataFrame, test_rows: DataFrame | None, family: str, grid: list[dict], fold_tables,
-                metric: str, seed: int, parallelism: int = 8) -> SearchResult:
-    """Fit every grid point on every fold's training rows, score its test rows with all six
-    metrics, rank the grid points by the fold mean of ``metric`` (ties to the earlier
-    point), refit the best on all training rows and score the held-out rows."""
-    spark = train_rows.sparkSession
-    jobs = [(g, f, tr, te) for g in range(len(grid)) for f, tr, te in fold_tables]
+def cross_validate(points: list[tuple[str, dict]], fold_tables, seed: int, parallelism: int = 8) -> list[tuple]:
+    """(point, fold, tn, fp, fn, tp) of every (family, parameters) point, fitted on each fold's training rows.
+
+    Scalers are fitted once for each fold and kind of scaling and shared by the points that use them.
+    """
+    kinds = sorted({params.get("scale", "standard") for family, params in points if family in SCALED_FAMILIES})
 
     def run(job):
-        g, f, tr, te = job
-        model = fit_model(tr, family, grid[g], seed)
-        return (g, f, *counts_of(model.transform(te)).values())
+        g, f, train, test = job
+        family, params = points[g]
+        model = fit_model(train, family, params, seed, scaler=scalers.get((f, params.get("scale", "standard"))))
+        return (g, f, *counts_of(model.transform(test)).values())
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, jobs))
-    counts = spark.createDataFrame(results, "grid_point int, fold int, tn long, fp long, fn long, tp long")
-    fold_scores = metrics_from_counts(counts).select("grid_point", "fold", *METRICS)
+        wanted = [(f, kind, train) for f, train, _ in fold_tables for kind in kinds]
+        scalers = dict(pool.map(lambda w: ((w[0], w[1]), fit_scaler(w[2], w[1])), wanted))
+        return list(pool.map(run, [(g, f, train, test) for g in range(len(points)) for f, train, test in fold_tables]))
+
+
+def rank_points(fold_scores: DataFrame, metric: str) -> DataFrame:
+    """Mean and population deviation of each metric over the folds, and the rank by ``metric`` (ties to the earlier point)."""
     aggs = []
     for m in METRICS:
         aggs += [F.avg(m).alias(f"mean_{m}"), F.stddev_pop(m).alias(f"std_{m}")]
-    summary = fold_scores.groupBy("grid_point").agg(*aggs)
-    order = Window.orderBy(F.col(f"mean_{metric}").desc_nulls_last(), F.col("grid_point"))
-    summary = summary.withColumn("rank", F.row_number().over(order).cast("int"))
-    best_point = summary.where(F.col("rank") == 1).first()["grid_point"]
-    best = grid[best_point]
+    order = Window.orderBy(F.col(f"mean_{metric}").desc_nulls_last(), F.col("grid_point"))  # one row for each point
+    return fold_scores.groupBy("grid_point").agg(*aggs).withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def fold_metrics(spark, results: list[tuple]) -> DataFrame:
+    counts = spark.createDataFrame(results, "grid_point int, fold int, tn long, fp long, fn long, tp long")
+    return metrics_from_counts(counts).select("grid_point", "fold", *METRICS)
+
+
+def grid_search(train_rows: DataFrame, test_rows: DataFrame | None, family: str, grid: list[dict], fold_tables,
+                metric: str, seed: int, parallelism: int = 8) -> SearchResult:
+    """Fit every grid point on every fold's training rows, score its test rows with all six
+    metrics, rank the grid points by the fold mean of ``metric`` (ties to the earlier
+    point), refit the best on all training rows and score the held-out rows."""
+    results = cross_validate([(family, params) for params in grid], fold_tables, seed, parallelism)
+    fold_scores = fold_metrics(train_rows.sparkSession, results)
+    summary = rank_points(fold_scores, metric)
+    best = grid[summary.where(F.col("rank") == 1).first()["grid_point"]]
     model = fit_model(train_rows, family, best, seed)
-    test_scores = {}
-    if test_rows is not None:
-        c = counts_of(model.transform(test_rows))
-        test_scores = binary_scores(c)
+    test_scores = binary_scores(counts_of(model.transform(test_rows))) if test_rows is not None else {}
     return SearchResult(grid, fold_scores, summary, best, model, test_scores)
 
 
+def compare_families(train_rows: DataFrame, test_rows: DataFrame, points: list[tuple[str, dict]], fold_tables, metric: str,
+                     seed: int, parallelism: int = 8) -> tuple[DataFrame, Model]:
+    """Rank models of different families on the same folds, and score each on the same held-out rows.
+
+    Returns one row for each point (the columns of ``rank_points`` and ``tn``, ``fp``, ``fn``, ``tp``,
+    ``test_f1``, ``test_accuracy`` after refitting on all training rows) and the model ranked first.
+    The held-out rows take no part in fitting or ranking.
+    """
+    spark = train_rows.sparkSession
+    summary = rank_points(fold_metrics(spark, cross_validate(points, fold_tables, seed, parallelism)), metric)
+    summary = spark.createDataFrame(summary.collect(), summary.schema)  # one row for each point
+    models: dict[int, Model] = {}
+
+    def refit(g: int) -> tuple:
+        family, params = points[g]
+        models[g] = fit_model(train_rows, family, params, seed, scaler=scalers.get(params.get("scale", "standard")))
+        counts = counts_of(models[g].transform(test_rows))
+        scores = binary_scores(counts)
+        return (g, *counts.values(), scores["f1"], scores["accuracy"])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        kinds = sorted({params.get("scale", "standard") for family, params in points if family in SCALED_FAMILIES})
+        scalers = dict(zip(kinds, pool.map(lambda kind: fit_scaler(train_rows, kind), kinds)))
+        tested = list(pool.map(refit, range(len(points))))
+    tested = spark.createDataFrame(tested, "grid_point int, tn long, fp long, fn long, tp long, test_f1 double, test_accuracy double")
+    return summary.join(tested, "grid_point"), models[summary.where("rank = 1").first()["grid_point"]]
+
+
 def binary_scores(c: dict) -> dict:
     """The six metrics of one confusion count (same rules as ``metrics_from_counts``)."""
     tn, fp, fn, tp = c["tn"], c["fp"], c["fn"], c["tp"]

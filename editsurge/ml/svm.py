@@ -1,23 +1,28 @@
-"""Linear SVM with the squared hinge loss, trained by distributed Newton steps.
+"""Linear SVM with the hinge or the squared hinge loss, trained by distributed Newton steps.
 
 Objective (intercept regularised as a feature of value 1, labels in {-1, +1}):
 
-    f(w) = 0.5 w'w + C sum_i max(0, 1 - y_i w'x_i)^2
+    f(w) = 0.5 w'w + C sum_i loss(1 - y_i w'x_i)
 
-Each Newton step needs the gradient and the (generalised) Hessian over the rows inside
-the margin. Both come from one JVM-side aggregate: every row contributes its margin
-term, its gradient term and its outer product (zero outside the margin), summed as
-vectors by MLlib's ``Summarizer``. The driver sees only (d + 1)^2 numbers, solves the
-small system, and runs a backtracking line search whose candidate steps are all
-evaluated in one more aggregate.
+Each Newton step needs the loss, its gradient and its (generalised) Hessian over all rows.
+Every task adds them up for its own rows, batch by batch, and Spark sums the tasks' totals. The
+driver sees only (d + 1)^2 numbers and solves the small system. If the full step does not lower
+the objective enough, one more pass over the rows evaluates a series of shorter ones.
+
+The plain hinge has a kink and no curvature. It is replaced by a parabola within a narrow
+band above the kink; the band is narrowed in stages, each starting from the weights of the
+one before, until it no longer matters.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,59 +32,71 @@ def _design(df: DataFrame, cols, label: str) -> DataFrame:
     return df.select(x.alias("x"), y.alias("y"))
 
 
-def _dot(w: np.ndarray) -> Column:
-    lit = F.array(*[F.lit(float(v)) for v in w])
-    return F.aggregate(F.zip_with(F.col("x"), lit, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def _sums(design: DataFrame, w: np.ndarray, c: float):
-    d = len(w)
-    margin = F.lit(1.0) - F.col("y") * _dot(w)
-    act = F.when(margin > 0, F.lit(1.0)).otherwise(F.lit(0.0))
-    m = F.col("_m")
-    outer = F.flatten(F.transform(F.col("x"), lambda a: F.transform(F.col("x"), lambda b: a * b * F.col("_a"))))
-    grad = F.transform(F.col("x"), lambda a: a * F.col("y") * m * F.col("_a"))
-    loss = F.array(m * m * F.col("_a"))
-    vec = array_to_vector(F.concat(loss, grad, outer))
-    rows = (design.withColumn("_m", margin).withColumn("_a", act)
-            .select(vec.alias("v")).agg(Summarizer.sum(F.col("v")).alias("s")).first())
-    s = rows["s"].toArray()
-    f, g, h = s[0], s[1:1 + d], s[1 + d:].reshape(d, d)
-    return 0.5 * float(w @ w) + c * f, w - 2.0 * c * g, np.eye(d) + 2.0 * c * h
-
-
-def _line_values(design: DataFrame, w: np.ndarray, step: np.ndarray, ts, c: float) -> list[float]:
-    base, delta = _dot(w), _dot(step)
-    df = design.withColumn("_b", base).withColumn("_d", delta)
-    exprs = []
-    for k, t in enumerate(ts):
-        m = F.greatest(F.lit(0.0), F.lit(1.0) - F.col("y") * (F.col("_b") + F.lit(t) * F.col("_d")))
-        exprs.append(F.sum(m * m).alias(f"h{k}"))
-    r = df.agg(*exprs).first()
-    return [0.5 * float((w + t * step) @ (w + t * step)) + c * float(r[f"h{k}"] or 0.0) for k, t in enumerate(ts)]
-
-
-def fit_squared_hinge(df: DataFrame, cols, label: str = "target", c: float = 1.0, max_iter: int = 50,
-                      tol: float = 1e-6) -> np.ndarray:
-    """Weights (features then intercept) minimising the regularised squared hinge loss."""
+def _total(design: DataFrame, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all rows of what ``of`` gives for the vectors and labels of a batch."""
+    def run(batches):
+        total = 0.0
+        for batch in batches:
+            y = batch.column(1).to_numpy()
+            total += of(batch.column(0).flatten().to_numpy().reshape(len(y), -1), y)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], ["v"])
+
+    return design.mapInArrow(run, "v array<double>").agg(Summarizer.sum(array_to_vector("v")).alias("s")).first()["s"].toArray()
+
+
+def _loss(margin: np.ndarray, band: float | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Value, slope and curvature of the squared hinge, or of the hinge rounded off within ``band``."""
+    m = np.maximum(margin, 0)
+    if band is None:
+        return m * m, 2 * m, 2.0 * (m > 0)
+    return np.where(m < band, m * m / (2 * band), m - band / 2), np.minimum(m / band, 1), ((m > 0) & (m < band)) / band
+
+
+def _objective(design: DataFrame, w: np.ndarray, c: float, band: float | None) -> tuple[float, np.ndarray, np.ndarray]:
+    """The objective at ``w``, its gradient and its Hessian."""
+    def of(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        value, slope, curvature = _loss(1 - y * (x @ w), band)
+        return np.concatenate([[value.sum()], (slope * y) @ x, ((x.T * curvature) @ x).ravel()])
+
+    d, s = len(w), _total(design, of)
+    return 0.5 * float(w @ w) + c * s[0], w - c * s[1:1 + d], np.eye(d) + c * s[1 + d:].reshape(d, d)
+
+
+def _descend(design: DataFrame, w: np.ndarray, c: float, band: float | None, max_iter: int, tol: float) -> np.ndarray:
+    """Newton steps from ``w`` to the minimum of the objective."""
+    loss, grad, hess = _objective(design, w, c, band)
+    first = max(float(np.linalg.norm(grad)), 1e-12)
+    for _ in range(max_iter):
+        step = -np.linalg.solve(hess, grad)
+        enough = lambda t, value: value <= loss + 1e-4 * t * float(grad @ step)
+        after = _objective(design, w + step, c, band)
+        if not enough(1.0, after[0]):
+            shorter = [w + 0.5**k * step for k in range(1, 16)]
+            sums = _total(design, lambda x, y: np.array([_loss(1 - y * (x @ v), band)[0].sum() for v in shorter]))
+            t = next((0.5**k for k, (v, s) in enumerate(zip(shorter, sums), 1) if enough(0.5**k, 0.5 * v @ v + c * s)), 0.5**15)
+            step = t * step
+            after = _objective(design, w + step, c, band)
+        w, (loss, grad, hess) = w + step, after
+        if np.linalg.norm(grad) <= tol * first or np.linalg.norm(step) <= tol * (1 + np.linalg.norm(w)):
+            break
+    return w
+
+
+def fit_svm(df: DataFrame, cols, label: str = "target", c: float = 1.0, loss: str = "squared_hinge", max_iter: int = 50,
+            tol: float = 1e-6, last_band: float = 1e-3) -> np.ndarray:
+    """Weights (features then intercept) minimising the regularised ``squared_hinge`` or ``hinge`` loss.
+
+    With the plain hinge the objective ends within ``c * rows * last_band / 2`` of the least one.
+    """
+    if loss not in ("hinge", "squared_hinge"):
+        raise ValueError(f"unknown loss {loss!r}")
+    bands = [None] if loss == "squared_hinge" else [b for b in (1.0, 0.1, 0.01) if b > last_band] + [last_band]
     design = _design(df, cols, label).persist()
     w = np.zeros(len(cols) + 1)
     try:
-        g0 = None
-        for _ in range(max_iter):
-            loss, grad, hess = _sums(design, w, c)
-            gn = float(np.linalg.norm(grad))
-            g0 = g0 or max(gn, 1e-12)
-            if gn <= tol * g0:
-                break
-            step = -np.linalg.solve(hess, grad)
-            ts = [0.5 ** k for k in range(12)]
-            values = _line_values(design, w, step, ts, c)
-            slope = float(grad @ step)
-            chosen = next((t for t, v in zip(ts, values) if v <= loss + 1e-4 * t * slope), ts[-1])
-            w = w + chosen * step
-            if np.linalg.norm(chosen * step) <= tol * (1 + np.linalg.norm(w)):
-                break
+        for band in bands:
+            w = _descend(design, w, c, band, max_iter, tol)
     finally:
         design.unpersist()
     return w

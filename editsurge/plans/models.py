@@ -18,6 +18,14 @@ from editsurge.session import fresh_dir, materialize, path_exists, stable_dir
 FOREST_GRID = {"max_depth": ("lin", 1, 10, 10, int), "n_estimators": ("lin", 100, 500, 5, int)}
 BOOSTED_GRID = {"max_depth": ("lin", 1, 10, 10, int)}
 SVC_GRID = {"c": ("geom", 0.001, 100, 6, float)}
+NET = {"hidden": 2, "width": 8, "passes": 10, "batch_size": 64, "pos_weight": 3}
+#: Candidates for serving, in the order that settles ties.
+CANDIDATES = [
+    ("random_forest", {"max_depth": 5, "n_estimators": 100}),
+    ("boosted_trees", {"max_depth": 3, "n_estimators": 100}),
+    *[("linear_svc", {"c": 0.1, "scale": scale, "loss": loss}) for scale in ("standard", "robust") for loss in ("hinge", "squared_hinge")],
+    *[("mlp", {**NET, "scale": scale, "loss": "log_loss"}) for scale in ("standard", "robust")],
+]
 FOLDS = 5
 
 
@@ -101,13 +109,30 @@ def grid_search_cv(spark: SparkSession, tables: str) -> DataFrame:
     return r.fold_scores.select("grid_point", "fold", *M.METRICS)
 
 
+def compare_model_families(spark: SparkSession, tables: str) -> DataFrame:
+    """All four model families, with their ways of scaling and losses, on the same folds and the same unseen tail.
+
+    The model with the highest mean F1 over the folds is saved with its scaler and feature order.
+    """
+    _, train, test_rows = _split_training(spark, tables)
+    assignment = materialize(splits.kfold_assign(train, FOLDS, C.OTHER_SEED), "folds")
+    folds = search.kfold_tables(train, assignment, max(2, min(FOLDS, train.count())))
+    result, best = search.compare_families(train, test_rows, CANDIDATES, folds, "f1", C.OTHER_SEED)
+    best.save(stable_dir(spark, "models/best_family", model_key(tables, "best_family")))
+    names = [(g, family, params.get("scale", "none"), params.get("loss", "none")) for g, (family, params) in enumerate(CANDIDATES)]
+    names = spark.createDataFrame(names, "grid_point int, model_family string, scale_type string, loss string")
+    return result.join(names, "grid_point").select(
+        "model_family", "scale_type", "loss", F.col("mean_f1").alias("cv_f1"), F.col("mean_accuracy").alias("cv_accuracy"),
+        "tn", "fp", "fn", "tp", "test_f1", "test_accuracy", F.col("rank").alias("rank_f1"))
+
+
 def train_event_mlp(spark: SparkSession, tables: str) -> DataFrame:
     """Two hidden layers of 8 on compressed, standardised features, positives weighted 3;
     confusion counts and weighted loss per split."""
     feats = materialize(training_features(spark, tables), "training-set")
     part = materialize(splits.train_val_test_split(feats, 0.2, 0.1), "training-split")
     train = part.where(F.col("split") == "train")
-    model = fit_model(train, "mlp", {"pos_weight": 3, "hidden": 2, "width": 8, "batch_size": 64, "max_iter": 10}, C.OTHER_SEED)
+    model = fit_model(train, "mlp", NET, C.OTHER_SEED)
     model.save(fresh_dir(spark, "models/mlp"))
     scored = model.transform(part)
     counts = M.confusion_counts(scored, ["split"], "target", "prediction")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from editsurge.ml import svm
+from editsurge.ml import net, search, svm
 from editsurge.ml.models import fit_model, load_model
 from editsurge.operators.features import FEATURES
 
@@ -31,6 +31,8 @@ def _accuracy(model, df):
     ("random_forest", {"max_depth": 4, "n_estimators": 20}),
     ("boosted_trees", {"max_depth": 2, "n_estimators": 10}),
     ("linear_svc", {"c": 1.0}),
+    ("linear_svc", {"c": 1.0, "loss": "hinge", "scale": "robust"}),
+    ("mlp", {"passes": 30, "batch_size": 8, "dropout": 0.0, "pos_weight": 1.0}),
 ])
 def test_beats_majority_and_round_trips(spark, family, params, tmp_path):
     df = _table(spark).cache()
@@ -59,7 +61,7 @@ def test_squared_hinge_matches_local_newton(spark):
     y = (x[:, 0] - 0.5 * x[:, 1] + 0.2 * rng.normal(size=60) > 0).astype(int)
     df = spark.createDataFrame([(float(a), float(b), float(c), int(t)) for (a, b, c), t in zip(x, y)],
                                "a double, b double, c double, target int")
-    w = svm.fit_squared_hinge(df, ["a", "b", "c"], "target", c=0.5)
+    w = svm.fit_svm(df, ["a", "b", "c"], "target", c=0.5)
     xa = np.hstack([x, np.ones((60, 1))])
     ys = np.where(y == 1, 1.0, -1.0)
 
@@ -72,3 +74,62 @@ def test_squared_hinge_matches_local_newton(spark):
     for d in np.eye(4):
         for s in (1e-3, -1e-3):
             assert objective(w + s * d) >= base - 1e-9
+
+
+def least_hinge_objective(x, y, c):
+    """The optimum by coordinate descent on the dual, one row at a time."""
+    alpha, w = np.zeros(len(y)), np.zeros(x.shape[1])
+    for _ in range(5000):
+        for i in range(len(y)):
+            new = np.clip(alpha[i] + (1 - y[i] * (x[i] @ w)) / (x[i] @ x[i]), 0, c)
+            w += (new - alpha[i]) * y[i] * x[i]
+            alpha[i] = new
+    return 0.5 * w @ w + c * np.maximum(0, 1 - y * (x @ w)).sum()
+
+
+@pytest.mark.parametrize("c", [0.05, 2.0])
+def test_hinge_reaches_the_least_objective(spark, c):
+    rng = np.random.default_rng(2)
+    x = np.hstack([rng.normal(size=(40, 2)), np.ones((40, 1))])
+    y = np.where(x[:, 0] + 0.7 * rng.normal(size=40) > 0, 1.0, -1.0)
+    df = spark.createDataFrame([(float(a), float(b), int(t > 0)) for (a, b, _), t in zip(x, y)], "a double, b double, target int")
+    w = svm.fit_svm(df, ["a", "b"], c=c, loss="hinge")
+    assert 0.5 * w @ w + c * np.maximum(0, 1 - y * (x @ w)).sum() == pytest.approx(least_hinge_objective(x, y, c), rel=1e-2, abs=c * 40 * 5e-4)
+
+
+def test_net_gradient_is_the_slope_of_its_loss():
+    rng, sizes = np.random.default_rng(0), [3, 4, 4, 1]
+    w, x, y = net.starting_weights(sizes, 1), rng.normal(size=(9, 3)), rng.integers(0, 2, 9).astype(float)
+    gradient = net.loss_and_gradient(w, sizes, x, y, 3.0)[1]
+    for k in range(len(w)):
+        d = np.eye(len(w))[k] * 1e-6
+        slope = (net.loss_and_gradient(w + d, sizes, x, y, 3.0)[0] - net.loss_and_gradient(w - d, sizes, x, y, 3.0)[0]) / 2e-6
+        assert gradient[k] == pytest.approx(slope, abs=1e-5)
+
+
+@pytest.mark.parametrize("shard_rows", [1000, 30])
+def test_net_depends_on_the_seed_not_on_partitions(spark, shard_rows):
+    df = spark.range(100).select(F.array(F.col("id") % 7 / 7.0, F.col("id") % 3 / 3.0).alias("x"), (F.col("id") % 7 > 3).cast("int").alias("y"))
+    fit = lambda rows, seed: net.fit_net(rows, F.col("x"), F.col("y"), 2, seed, passes=2, batch_size=16, shard_rows=shard_rows)
+    first = fit(df.repartition(1), 5)
+    assert np.array_equal(first, fit(df.repartition(6), 5)) and not np.array_equal(first, fit(df, 6))
+
+
+def test_families_are_ranked_on_folds_and_scored_on_the_tail(spark):
+    """Two folds with known members and two candidates for each of two families."""
+    df = _table(spark, n=90).persist()
+    train, test = df.where("sheet_row < 60"), df.where("sheet_row >= 60")
+    folds = [(f, train.where(F.col("sheet_row") % 2 != f), train.where(F.col("sheet_row") % 2 == f)) for f in (0, 1)]
+    points = [("random_forest", {"max_depth": 1, "n_estimators": 1}), ("random_forest", {"max_depth": 4, "n_estimators": 10}),
+              ("linear_svc", {"c": 0.1, "scale": "robust"}), ("linear_svc", {"c": 0.1, "scale": "standard"})]
+    table, best = search.compare_families(train, test, points, folds, "f1", seed=3)
+    got = {r.grid_point: r for r in table.collect()}
+    assert sorted(r["rank"] for r in got.values()) == [1, 2, 3, 4]
+    order = sorted(got, key=lambda g: (-got[g].mean_f1, g))
+    assert [got[g]["rank"] for g in order] == [1, 2, 3, 4]
+    for g, (family, params) in enumerate(points):
+        by_hand = [search.binary_scores(search.counts_of(fit_model(a, family, params, 3).transform(b)))["f1"] for _, a, b in folds]
+        assert got[g].mean_f1 == pytest.approx(np.mean(by_hand))
+    assert best.family == points[order[0]][0]
+    counts = search.counts_of(best.transform(test))
+    assert counts == {c: got[order[0]][c] for c in counts} and sum(counts.values()) == 30

@@ -34,15 +34,17 @@ def test_holdout_tail(spark):
     assert [k for k, v in sorted(got.items()) if v == "test"] == [8, 9, 10]
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("bins", [2, 256])
+def test_exact_quantiles_match_numpy(spark, bins):
     rng = np.random.default_rng(5)
-    xs = np.concatenate([rng.integers(0, 20, 500).astype(float), rng.normal(0, 1, 300)])
-    ys = np.repeat([1.0, 2.0, 2.0, 7.0], 200)
-    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(xs, ys)], "x double, y double")
-    got = scaling.exact_quantiles(df, ["x", "y"], [0.25, 0.5, 0.75], slice_rows=50)
-    for c, v in (("x", xs), ("y", ys)):
-        for q in (0.25, 0.5, 0.75):
-            assert got[c][q] == pytest.approx(float(np.quantile(v, q)))
+    columns = {"mixed": np.concatenate([rng.integers(0, 20, 500).astype(float), rng.normal(0, 1, 300)]), "ties": np.repeat([1.0, 2.0, 2.0, 7.0], 200),
+               "same": np.full(800, 0.1), "wide": rng.choice([-1.7e308, -1e-300, 0.0, 3e-7, 1.7e308], 800) * rng.random(800)}
+    df = spark.createDataFrame([tuple(map(float, r)) for r in zip(*columns.values())] + [(None,) * 4], ", ".join(f"{c} double" for c in columns))
+    got = scaling.exact_quantiles(df, columns, [0.0, 0.25, 0.5, 0.75, 0.999], bins)
+    for c, v in columns.items():
+        for q in got[c]:
+            assert got[c][q] == pytest.approx(float(np.quantile(v, q)), rel=1e-12), (c, q)
+    assert scaling.exact_quantiles(df.limit(0), ["same"], [0.5]) == {"same": {0.5: None}}
 
 
 def test_approx_quantiles_within_rank_bound(spark):
