@@ -40,7 +40,7 @@ def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class ChunkEncoder:
     """Encodes texts to arrays of ids; forgets what it has seen beyond ``remember`` chunks."""
 
-    def __init__(self, definition: str, remember: int = 2_000_000):
+    def __init__(self, definition: str, remember: int = 1_500_000):
         from tokenizers import Tokenizer
         from tokenizers.models import BPE
 
