@@ -102,10 +102,14 @@ def live_revisions_from(creates: DataFrame, tags: DataFrame, changes: DataFrame,
 
 
 def live_revisions(spark: SparkSession, tables: str, now: str = C.LIVE_NOW, hours: int = C.HORIZON_HOURS) -> DataFrame:
-    """Canonical revisions of the trailing horizon assembled from the three landed feeds."""
-    return live_revisions_from(landed_feed(spark, tables, sf.REVISION_CREATE),
-                               landed_feed(spark, tables, sf.TAGS_CHANGE),
-                               landed_feed(spark, tables, sf.RECENTCHANGE), now, hours)
+    """Canonical revisions of the trailing horizon assembled from the three landed feeds.
+
+    Redelivered messages change nothing here, since revisions are told apart by their id and tags
+    and lengths are merged; so only the horizon's revisions are deduplicated, not whole feeds.
+    """
+    creates, tags, changes = (sf.land_rows(raw_feed(spark, tables, f), f, C.WIKI_DOMAIN)
+                              for f in (sf.REVISION_CREATE, sf.TAGS_CHANGE, sf.RECENTCHANGE))
+    return live_revisions_from(creates, tags, changes, now, hours)
 
 
 def live_title_hour_counts(spark: SparkSession, tables: str) -> DataFrame:

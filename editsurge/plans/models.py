@@ -13,7 +13,8 @@ from editsurge.ml import search, splits
 from editsurge.ml.models import fit_model, load_model
 from editsurge.plans import config as C
 from editsurge.plans.training_set import training_features
-from editsurge.session import fresh_dir, materialize, path_exists, stable_dir
+from editsurge.session import fresh_dir, materialize, path_exists, stable_dir, table_version
+from editsurge.sources.tables import table_path
 
 FOREST_GRID = {"max_depth": ("lin", 1, 10, 10, int), "n_estimators": ("lin", 100, 500, 5, int)}
 BOOSTED_GRID = {"max_depth": ("lin", 1, 10, 10, int)}
@@ -62,13 +63,15 @@ def _summary(spark, result, param_schema: str, rank_name: str) -> DataFrame:
     return s.withColumnRenamed("rank", rank_name)
 
 
-def model_key(tables: str, family: str) -> str:
-    return hashlib.sha1(f"{tables.rstrip('/')}|{family}".encode()).hexdigest()[:16]
+def model_key(spark: SparkSession, tables: str, family: str) -> str:
+    """Name of a family's saved model for the training tables as they are now; new data means a new model."""
+    version = table_version(spark, table_path(tables, "wiki_history"), table_path(tables, "label_sheet"))
+    return hashlib.sha256(f"{family}\n{version}".encode()).hexdigest()[:16]
 
 
 def train_random_forest_search(spark: SparkSession, tables: str) -> DataFrame:
     """Random forest over depth 1-10 x 100-500 trees by shuffled 5-fold CV, ranked by accuracy."""
-    path = stable_dir(spark, "models/random_forest", model_key(tables, "random_forest"))
+    path = stable_dir(spark, "models/random_forest", model_key(spark, tables, "random_forest"))
     r = _run(spark, tables, "random_forest", FOREST_GRID, "accuracy", C.FOREST_SEED, save_to=path)
     s = _summary(spark, r, "max_depth int, n_estimators int", "rank_accuracy")
     return s.select("max_depth", "n_estimators", "mean_accuracy", "std_accuracy", "mean_precision", "mean_recall",
@@ -77,7 +80,7 @@ def train_random_forest_search(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_boosted_trees_search(spark: SparkSession, tables: str) -> DataFrame:
     """Gradient-boosted trees over depth 1-10 by shuffled 5-fold CV, ranked by F1."""
-    path = stable_dir(spark, "models/boosted_trees", model_key(tables, "boosted_trees"))
+    path = stable_dir(spark, "models/boosted_trees", model_key(spark, tables, "boosted_trees"))
     r = _run(spark, tables, "boosted_trees", BOOSTED_GRID, "f1", C.OTHER_SEED, save_to=path)
     s = _summary(spark, r, "max_depth int", "rank_f1")
     return s.select("max_depth", "mean_accuracy", "std_accuracy", "mean_precision", "mean_recall", "mean_f1",
@@ -86,7 +89,7 @@ def train_boosted_trees_search(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_linear_svc_search(spark: SparkSession, tables: str) -> DataFrame:
     """Squared-hinge linear SVM on compressed, fold-standardised features for six C values."""
-    path = stable_dir(spark, "models/linear_svc", model_key(tables, "linear_svc"))
+    path = stable_dir(spark, "models/linear_svc", model_key(spark, tables, "linear_svc"))
     r = _run(spark, tables, "linear_svc", SVC_GRID, "f1", C.OTHER_SEED, save_to=path)
     s = _summary(spark, r, "c double", "rank_f1")
     return s.select("c", "mean_accuracy", "mean_precision", "mean_recall", "mean_f1", "std_f1", "mean_fpr",
@@ -118,7 +121,7 @@ def compare_model_families(spark: SparkSession, tables: str) -> DataFrame:
     assignment = materialize(splits.kfold_assign(train, FOLDS, C.OTHER_SEED), "folds")
     folds = search.kfold_tables(train, assignment, max(2, min(FOLDS, train.count())))
     result, best = search.compare_families(train, test_rows, CANDIDATES, folds, "f1", C.OTHER_SEED)
-    best.save(stable_dir(spark, "models/best_family", model_key(tables, "best_family")))
+    best.save(stable_dir(spark, "models/best_family", model_key(spark, tables, "best_family")))
     names = [(g, family, params.get("scale", "none"), params.get("loss", "none")) for g, (family, params) in enumerate(CANDIDATES)]
     names = spark.createDataFrame(names, "grid_point int, model_family string, scale_type string, loss string")
     return result.join(names, "grid_point").select(
@@ -144,7 +147,7 @@ def train_event_mlp(spark: SparkSession, tables: str) -> DataFrame:
 
 def saved_model_path(spark: SparkSession, tables: str, family: str = "random_forest") -> str:
     """Path of the refitted model of a family's search, training it if none is saved yet."""
-    path = stable_dir(spark, f"models/{family}", model_key(tables, family))
+    path = stable_dir(spark, f"models/{family}", model_key(spark, tables, family))
     if not path_exists(spark, f"{path}/meta"):
         {"random_forest": train_random_forest_search, "boosted_trees": train_boosted_trees_search,
          "linear_svc": train_linear_svc_search}[family](spark, tables).collect()

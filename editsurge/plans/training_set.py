@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editsurge.functions.edits import history_url
+from editsurge.functions.time import utc_literal
 from editsurge.ml import scaling, splits
 from editsurge.operators import activity as act
 from editsurge.operators import labels as lab
@@ -65,8 +66,11 @@ def surviving_label_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def label_candidates(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """(full counts table with positions and URLs, hot candidate sheet with carried labels)."""
-    counts = act.page_bin_counts(all_time_revisions(spark, tables))
+    """(full counts table with positions and URLs, hot candidate sheet with carried labels).
+
+    The counts are written once: their positions and the sheet are derived from the written table.
+    """
+    counts = materialize(act.page_bin_counts(all_time_revisions(spark, tables)), "page-hour-counts")
     counts = lab.row_index(counts, "event_timestamp", ["page_id"], "counts_row")
     counts = counts.withColumn("page_url", history_url(C.WIKI_BASE, F.col("page_title")))
     counts = counts.select("counts_row", "event_timestamp", "page_id", "page_title", "revision_count",
@@ -160,7 +164,15 @@ def compressed_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return training_features(spark, tables).select("sheet_row", "event_timestamp", "page_title")
+    """The labelled page-hours that have features, found without computing them.
+
+    Those are the hours in which a known editor was active and before which the month has a full window.
+    """
+    active = month_revisions(spark, tables).where(F.col("event_user_text_historical").isNotNull()).select(
+        act.hour_floor("event_timestamp").alias("event_timestamp"), "page_title").distinct()
+    warm = utc_literal(C.MONTH_START) + F.expr(f"INTERVAL {max(C.WINDOW, C.SPAN) - 1} HOURS")
+    targets = labelled_targets(spark, tables).where(F.col("event_timestamp") >= warm)
+    return targets.join(active, ["event_timestamp", "page_title"], "left_semi").select("sheet_row", "event_timestamp", "page_title")
 
 
 def holdout_split(spark: SparkSession, tables: str, test: float = 0.2) -> DataFrame:

@@ -14,7 +14,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "edits
 
     UTC session time, AQE on, UI off. On a cluster, build the session with the cluster's
     own settings instead; the library never depends on anything set here except that
-    ``spark.checkpoint.dir`` may be filled in when it is missing.
+    a checkpoint folder is set when it is missing.
     """
     return (
         SparkSession.builder.master(f"local[{cores}]")
@@ -44,6 +44,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def table_version(spark: SparkSession, *paths: str) -> str:
+    """The names, sizes and times of all files of some tables: it changes when a table is written anew."""
+    found = []
+    for path in paths:
+        fs, p = hadoop_path(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, landed tables and saved models, as a full URI.
 
@@ -56,8 +68,8 @@ def work_root(spark: SparkSession) -> str:
     if not path:
         if not re.match(r"local(\[|$)", sc.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="editsurge-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="editsurge-"))
+        path = sc.getCheckpointDir()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return hadoop_path(spark, path)[1].toString().rstrip("/")

@@ -60,6 +60,9 @@ FLATTEN = {RECENTCHANGE: ["meta", "length", "revision"], REVISION_CREATE: ["meta
 # Time of the event itself, which retention and the live horizon use.
 EVENT_TIME = {RECENTCHANGE: "meta_dt", REVISION_CREATE: "rev_timestamp", TAGS_CHANGE: "rev_timestamp"}
 
+#: White space that JSON allows around a value.
+JSON_WHITE = " \t\n\r"
+
 RAW_COLUMNS = ["log_offset", "log_partition", "received_at", "payload"]
 
 
@@ -76,12 +79,12 @@ def flat_columns(feed: str) -> list[tuple[str, T.DataType]]:
 
 def payload_status(payload: Column) -> Column:
     """``None`` for a good message, else ``'malformed'`` (not a JSON object) or ``'no_meta'``."""
-    text = F.trim(payload)
+    text = F.trim(payload, F.lit(JSON_WHITE))
     # As the only element of a list, so that text after the object does not go unnoticed.
     objects = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
     obj = F.get(objects, F.lit(0))
     is_object = (F.size(objects) == 1) & obj.isNotNull() & text.startswith("{") & text.endswith("}")
-    meta = F.trim(obj.getItem("meta"))
+    meta = F.trim(obj.getItem("meta"), F.lit(JSON_WHITE))
     has_meta = F.coalesce(meta.startswith("{") & meta.endswith("}"), F.lit(False))
     return F.when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed")) \
         .when(~has_meta, F.lit("no_meta"))

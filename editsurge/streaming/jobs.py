@@ -1,8 +1,8 @@
-"""Streaming jobs over the landed feed tables, replayed as file streams.
+"""Streaming jobs over the landed feed tables.
 
-Each job replays a landed message table into a directory of offset-ordered files in
-the work root, runs the streaming query over it to the end of the input, and returns
-the resulting table read in batch.
+Each job streams the files of a message table where they lie, runs to the end of the
+input, and returns the resulting table read in batch. The query's checkpoint holds which
+files have been read, so a later run goes on with the new ones.
 """
 
 from __future__ import annotations
@@ -16,18 +16,20 @@ from editsurge.functions.time import utc_format, utc_literal
 from editsurge.plans import config as C
 from editsurge.session import fresh_dir, path_exists
 from editsurge.sources import feeds as sf
-from editsurge.sources.tables import read_table
+from editsurge.sources.tables import read_table, table_path
 from editsurge.streaming import hot_cells, landing
 
 
-def _replay(spark: SparkSession, tables: str, feed: str, root: str, files: int = 8) -> str:
-    return landing.replay_log(read_table(spark, tables, sf.FEED_TABLES[feed]), f"{root}/log/{feed}", files)
+def _feed_files(tables: str, feed: str) -> str:
+    """The feed's table as a pattern, which a file stream takes for single files and folders alike."""
+    path = table_path(tables, sf.FEED_TABLES[feed])
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def ingest(spark: SparkSession, tables: str, feed: str, domain: str = C.WIKI_DOMAIN) -> DataFrame:
-    """Land one feed continuously (to the end of the replayed input) and return the table."""
+    """Land one feed continuously (to the end of the input) and return the table."""
     root = fresh_dir(spark, f"landing/{feed}")
-    src = _replay(spark, tables, feed, root)
+    src = _feed_files(tables, feed)
     q = landing.start_landing(spark, src, feed, f"{root}/table", f"{root}/checkpoint", domain, files_per_trigger=2)
     q.awaitTermination()
     return landing.landed_table(spark, f"{root}/table", feed)
@@ -62,7 +64,7 @@ def resume_feed_after_restart(spark: SparkSession, tables: str, now: str = C.LIV
     trigger and restarting it from its checkpoint ``stops`` times before running it to
     the end. The landed table holds every kept message once."""
     root = fresh_dir(spark, "resume")
-    src = _replay(spark, tables, sf.REVISION_CREATE, root, files=12)
+    src = _feed_files(tables, sf.REVISION_CREATE)
     cutoff = utc_literal(now) - F.expr(f"INTERVAL {backfill_hours} HOURS")
     since = spark.range(1).select(utc_format(cutoff, "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
     table, ckpt = f"{root}/table", f"{root}/checkpoint"
@@ -80,7 +82,7 @@ def resume_feed_after_restart(spark: SparkSession, tables: str, now: str = C.LIV
 def stream_hot_pages(spark: SparkSession, tables: str, lateness: str = "4 hours") -> DataFrame:
     """Hot (hour, page) cells of the landed revision stream, emitted once their hour is final."""
     root = fresh_dir(spark, "hot-cells")
-    src = _replay(spark, tables, sf.REVISION_CREATE, root)
+    src = _feed_files(tables, sf.REVISION_CREATE)
     rows = landing.landing_stream(spark, src, sf.REVISION_CREATE, C.WIKI_DOMAIN, files_per_trigger=2)
     hot = hot_cells.hot_cells_stream(rows, lateness, C.MIN_EDITS, C.MIN_USERS)
     out = f"{root}/hot"
@@ -103,7 +105,7 @@ def stream_hot_pages(spark: SparkSession, tables: str, lateness: str = "4 hours"
     return emitted.select(*hot_cells.HOT_COLUMNS).unionByName(final)
 
 
-def stream_rescore_horizon(spark: SparkSession, tables: str, hours: int = C.HORIZON_HOURS) -> DataFrame:
+def stream_rescore_horizon(spark: SparkSession, tables: str, hours: int = C.HORIZON_HOURS, model_path: str | None = None) -> DataFrame:
     """Land the three feeds as one stream; on every trigger rescore the trailing horizon
     (now = latest landed event time) and replace the published items."""
     from editsurge.ml.models import load_model
@@ -112,11 +114,11 @@ def stream_rescore_horizon(spark: SparkSession, tables: str, hours: int = C.HORI
     from editsurge.sources.items import read_items, write_items
 
     root = fresh_dir(spark, "rescore")
-    model = load_model(spark, saved_model_path(spark, tables))
+    model = load_model(spark, model_path or saved_model_path(spark, tables))
     page_meta = read_table(spark, tables, "page_meta")
     parts = []
     for f in sf.FEEDS:
-        src = _replay(spark, tables, f, root, files=4)
+        src = _feed_files(tables, f)
         parts.append(spark.readStream.schema(landing.RAW_SCHEMA).option("maxFilesPerTrigger", 2).parquet(src)
                      .withColumn("feed", F.lit(f)))
     stream = parts[0].unionByName(parts[1]).unionByName(parts[2])

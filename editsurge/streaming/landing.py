@@ -30,26 +30,6 @@ RAW_SCHEMA = T.StructType([
 PARTITION = "event_hour"
 
 
-def replay_log(raw: DataFrame, path: str, files: int = 8) -> str:
-    """Write a landed message table as a directory of files in offset order, the layout
-    the file stream source reads (used to replay a backfill as a stream).
-
-    The offsets are cut into ``files`` equal ranges and each range is appended by its own
-    write, so file modification times follow the offsets and the stream reads the log in
-    delivery order (as a live landing would), which the event-time watermark relies on.
-    """
-    bounds = raw.agg(F.min("log_offset").alias("lo"), F.max("log_offset").alias("hi")).first()
-    if bounds["lo"] is None:
-        raw.select(*sf.RAW_COLUMNS).write.mode("overwrite").parquet(path)
-        return path
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    step = max(1, -(-(hi - lo + 1) // files))
-    for start in range(lo, hi + 1, step):
-        part = raw.where((F.col("log_offset") >= start) & (F.col("log_offset") < start + step))
-        part.select(*sf.RAW_COLUMNS).sortWithinPartitions("log_offset").write.mode("append").parquet(path)
-    return path
-
-
 def append_new(batch: DataFrame, table: str, key: str = "meta_id") -> None:
     """Append rows whose ``key`` is not yet in the table (only the touched hours are read)."""
     spark = batch.sparkSession

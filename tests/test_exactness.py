@@ -25,10 +25,10 @@ def test_hand_made_sheet_is_read_by_header(spark, tmp_path):
 
 def test_payloads_must_be_one_json_object(spark):
     good = '{"meta": {"id": "a"}}'
-    payloads = [good, "{'meta': {'id': 'a'}}", good + good, f"{good},{good}", '{"meta": 1}', "[1]", "{", None, f" {good} "]
+    payloads = [good, "{'meta': {'id': 'a'}}", good + good, f"{good},{good}", '{"meta": 1}', "[1]", "{", None, f" {good} ", f"\t{good}\r\n", '{\n"meta":\n{}\n}\n']
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, payload string")
     got = [r[0] for r in df.orderBy("i").select(sf.payload_status(F.col("payload"))).collect()]
-    assert got == [None, "malformed", "malformed", "malformed", "no_meta", "malformed", "malformed", "malformed", None]
+    assert got == [None, "malformed", "malformed", "malformed", "no_meta", "malformed", "malformed", "malformed", None, None, None]
 
 
 def test_repeated_autumn_hour_stays_utc(spark):

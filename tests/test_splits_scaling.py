@@ -1,5 +1,7 @@
 """Splits and scalers against brute-force versions on small rows."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -63,3 +65,14 @@ def test_standard_scale_uses_train_rows_only(spark):
     assert got == pytest.approx([-1.0, 1.0, 98.0])
     const = spark.createDataFrame([(2.0,), (2.0,)], "x double")
     assert [r["x"] for r in scaling.standard_scale(const, ["x"], const).collect()] == [0.0, 0.0]
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_splits_number_the_rows_that_have_features(spark, data_dir, name):
+    from editsurge.plans import training_set
+
+    folder, keys = os.path.join(data_dir, name), ["sheet_row", "event_timestamp", "page_title"]
+    rows = training_set.training_rows(spark, folder)
+    want = training_set.training_features(spark, folder).select(keys)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, want.collect()))
+    assert "Window" not in rows._jdf.queryExecution().optimizedPlan().toString()

@@ -45,9 +45,18 @@ def _raw(spark):
     return spark.createDataFrame(_raw_rows(), landing.RAW_SCHEMA)
 
 
+def _write_log(raw, path, files):
+    """The messages as files in the order of their offsets, each appended after the one before."""
+    n = raw.count()
+    for k in range(files):
+        part = raw.where((F.col("log_offset") * files >= k * n) & (F.col("log_offset") * files < (k + 1) * n))
+        part.coalesce(1).sortWithinPartitions("log_offset").write.mode("append").parquet(path)
+    return path
+
+
 def test_landing_survives_restarts_and_redeliveries(spark):
     root = tempfile.mkdtemp(prefix="editsurge-stream-")
-    src = landing.replay_log(_raw(spark), f"{root}/log", files=6)
+    src = _write_log(_raw(spark), f"{root}/log", files=6)
     table, ckpt = f"{root}/table", f"{root}/ckpt"
     for _ in range(2):
         q = landing.start_landing(spark, src, sf.REVISION_CREATE, table, ckpt, DOMAIN, files_per_trigger=1)
@@ -68,20 +77,23 @@ def test_landing_survives_restarts_and_redeliveries(spark):
 
 def test_hot_cells_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="editsurge-stream-")
-    src = landing.replay_log(_raw(spark), f"{root}/log", files=4)
+    src = _write_log(_raw(spark), f"{root}/log", files=4)
+    # Two messages from half a day later, in files of their own: the first closes all earlier hours.
+    for k in (100, 101):
+        ts = dt.datetime(2026, 4, 15, 20, k - 100, tzinfo=dt.timezone.utc)
+        spark.createDataFrame([(k, 0, ts, _message(k + 100, ts))], landing.RAW_SCHEMA).coalesce(1).write.mode("append").parquet(src)
     rows = landing.landing_stream(spark, src, sf.REVISION_CREATE, DOMAIN, files_per_trigger=1)
     hot = hot_cells.hot_cells_stream(rows, "4 hours", min_edits=15, min_users=2)
     out = f"{root}/hot"
     q = (hot.writeStream.format("parquet").outputMode("append").option("path", out)
          .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
     q.awaitTermination()
-    batch = hot_cells.hot_cells_batch(sf.land_rows(_raw(spark), sf.REVISION_CREATE, DOMAIN))
-    want = {(r["hour"], r["page_title"]): (r["rev_cnt"], r["user_cnt"]) for r in batch.collect()}
     emitted = spark.read.schema("hour timestamp, page_title string, rev_cnt long, user_cnt long").parquet(out)
-    got = {(r["hour"], r["page_title"]): (r["rev_cnt"], r["user_cnt"]) for r in emitted.collect()}
-    # Emitted cells are final: each equals its batch value; open hours are not emitted early.
-    assert all(want[k] == v for k, v in got.items())
-    assert set(want) >= set(got)
+    got = sorted((r.hour.hour, r.page_title, r.rev_cnt, r.user_cnt) for r in emitted.collect())
+    # 20 edits an hour by three editors, and one of a fourth that came late.
+    assert got == [(8, "Page_A", 21, 4), (9, "Page_A", 20, 3)]
+    batch = hot_cells.hot_cells_batch(sf.land_rows(_raw(spark), sf.REVISION_CREATE, DOMAIN))
+    assert got == sorted((r.hour.hour, r.page_title, r.rev_cnt, r.user_cnt) for r in batch.collect())
 
 
 def test_landing_jobs_equal_batch_landing(spark):
