@@ -29,13 +29,19 @@ def holdout_split(df: DataFrame, test: float = 0.2, order=ORDER) -> DataFrame:
     return pos.withColumn("split", F.when(F.col("position") >= n - n_test, "test").otherwise("train"))
 
 
-def train_val_test_split(df: DataFrame, val: float = 0.2, test: float = 0.1, order=ORDER) -> DataFrame:
-    """Unshuffled three-way split: ``h = ceil(n (val + test))`` rows are held out, in double
+def shuffled_positions(df: DataFrame, seed: int, key: str = "sheet_row", name: str = "position", hash_buckets_bits: int = 10) -> DataFrame:
+    """0-based position in the order of a seeded hash of ``key`` (ties by the key)."""
+    df = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key))).withColumn("_b", F.shiftright(F.col("_h"), 64 - hash_buckets_bits))
+    return row_index(df, "_b", ["_h", key], name).drop("_h", "_b")
+
+
+def train_val_test_split(df: DataFrame, val: float = 0.2, test: float = 0.1, order=ORDER, shuffle_seed: int | None = None) -> DataFrame:
+    """Three-way split in ``order``, or shuffled if a seed is given: ``h = ceil(n (val + test))`` rows are held out, in double
     arithmetic, and the last ``ceil(h * test / (val + test))`` of them are ``test``."""
     n = df.count()
     held = math.ceil(n * (val + test))
     n_test = math.ceil(held * (test / (val + test)))
-    pos = ordered_positions(df, order)
+    pos = ordered_positions(df, order) if shuffle_seed is None else shuffled_positions(df, shuffle_seed)
     p = F.col("position")
     return pos.withColumn("split", F.when(p >= n - n_test, "test").when(p >= n - held, "validation")
                           .otherwise("train"))
@@ -49,10 +55,8 @@ def kfold_assign(df: DataFrame, k: int = 5, seed: int = 0, key: str = "sheet_row
     range buckets, and dealt round-robin into ``k`` folds. The result depends only on the
     seed and the keys, not on partitioning or input order.
     """
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    df = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - hash_buckets_bits))
-    pos = row_index(df, "_b", ["_h", key], "_pos")
-    return pos.withColumn("fold", F.pmod(F.col("_pos"), F.lit(k)).cast("int")).drop("_h", "_b", "_pos")
+    pos = shuffled_positions(df, seed, key, "_pos", hash_buckets_bits)
+    return pos.withColumn("fold", F.pmod(F.col("_pos"), F.lit(k)).cast("int")).drop("_pos")
 
 
 def time_series_folds(df: DataFrame, k: int = 5, position: str = "position") -> DataFrame:

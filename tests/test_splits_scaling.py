@@ -36,6 +36,15 @@ def test_holdout_tail(spark):
     assert [k for k, v in sorted(got.items()) if v == "test"] == [8, 9, 10]
 
 
+def test_shuffled_three_way_split(spark):
+    df = spark.range(50).withColumnRenamed("id", "sheet_row")
+    split = lambda rows, seed: {r.sheet_row: r.split for r in splits.train_val_test_split(rows, 0.2, 0.1, shuffle_seed=seed).collect()}
+    first = split(df, 1)
+    # In doubles 0.2 + 0.1 exceeds 0.3, so 16 of 50 rows are held out, as in the split that is not shuffled.
+    assert sorted(first.values()) == ["test"] * 6 + ["train"] * 34 + ["validation"] * 10
+    assert first == split(df.repartition(3), 1) != split(df, 2)
+
+
 @pytest.mark.parametrize("bins", [2, 256])
 def test_exact_quantiles_match_numpy(spark, bins):
     rng = np.random.default_rng(5)
