@@ -1,17 +1,19 @@
 """Finds benchmark passages in documents by greedy string tiling, also when reordered.
 
 Documents and benchmark items share a seed where the running Karp-Rabin hash of a few tokens
-is equal (and the tokens are). Seeds on one diagonal join to matches. The longest match is
-marked as a tile first, matches that overlap it are cut to what is still free, and so on until
-none of the least length is left. An item whose tokens are covered by tiles to the given share
-is in the document, in whatever order its passages stand.
+is equal (and the tokens are). Only an item whose seeds in a document reach the given share of
+it is compared closer: seeds with different tokens before them begin its matches, and running
+hashes tell how far each goes. The longest match is marked as a tile first, matches that
+overlap it are cut to what is still free, and so on until none of the least length is left. An
+item whose tokens are covered by tiles to the given share is in the document, in whatever order
+its passages stand.
 
 The benchmark is the set of queries: it is taken in blocks of bounded size, each compared with
 all documents where they lie, so no text is moved.
 
-Defined results: null and blank texts match nothing; an item with fewer tokens than the least
-tile matches nothing; repeated documents and items are reported each; other columns pass
-through unread.
+Defined results: null and blank texts match nothing; an item with fewer tokens than a seed is
+found where all of it stands in a row; in scripts written without spaces each character is a
+token; repeated documents and items are reported each; other columns pass through unread.
 """
 
 from __future__ import annotations
@@ -23,41 +25,89 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editsurge.llm.common import map_arrow
 
 _BASE = np.uint64(1_099_511_628_211)
-_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-
-
-def tokens(text: str | None) -> list[bytes]:
-    """Lower-cased runs of letters and digits."""
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(_PUNCTUATION).split()
-
-
-def tile(pairs: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles (item position, document position, length) from seed positions (item, document)."""
-    pairs = pairs[np.lexsort((pairs[:, 0], pairs[:, 1] - pairs[:, 0]))]
-    joined = (np.diff(pairs[:, 0]) == 1) & (np.diff(pairs[:, 1]) == 1)
-    first = np.flatnonzero(np.append(True, ~joined))
-    sizes = np.diff(np.append(first, len(pairs))) + seed - 1
-    heap = [(-n, i, j) for n, (i, j) in zip(sizes.tolist(), pairs[first].tolist())]
+_ASCII = "".join(chr(b) if chr(b).isalnum() else " " for b in range(128))
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_TOKEN = regex.compile(rf"[[\p{{L}}\p{{M}}\p{{N}}]--{_UNSPACED}]++|[{_UNSPACED}&&[\p{{L}}\p{{N}}]]\p{{M}}*+", regex.V1)
+
+
+def tokens(text: str | None) -> list[str]:
+    """Lower-cased runs of letters and digits; single characters in scripts without spaces."""
+    text = (text or "").lower()
+    return text.translate(_ASCII).split() if text.isascii() else _TOKEN.findall(text)
+
+
+def _hashes(ids: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    out = np.zeros(len(at), np.uint64)
+    for k in range(size):
+        out = out * _BASE + ids[at + k].astype(np.uint64)
+    return out
+
+
+def _ranges(begin: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers from ``begin[k]`` on, ``n[k]`` of them, for all k in a row."""
+    return np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _match_starts(item: np.ndarray, doc: np.ndarray, at: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in the item and the document where a match begins; ``at``: where in the document seeds may stand."""
+    kinds, kind = np.unique(_hashes(item, np.arange(len(item) - seed + 1), seed), return_inverse=True)
+    width = int(item.max()) + 2
+    key = kind * width + np.append(-1, item)[:len(kind)] + 1  # the seed, then the token before it
+    order = np.argsort(key, kind="stable")
+    key, mine = key[order], _hashes(doc, at, seed)
+    group = np.minimum(np.searchsorted(kinds, mine), len(kinds) - 1)
+    at, group = at[kinds[group] == mine], group[kinds[group] == mine]
+    before = np.append(0, doc)[at]
+    same = group * width + np.where(before < width - 1, before, 0) + 1
+    # All places of the seed but those after the same token, which go on with an earlier match.
+    begin = np.append(np.searchsorted(key, group * width), np.searchsorted(key, same, "right"))
+    end = np.append(np.searchsorted(key, same), np.searchsorted(key, (group + 1) * width))
+    return order[_ranges(begin, end - begin)], np.repeat(np.append(at, at), end - begin)
+
+
+def _match_sizes(item: np.ndarray, doc: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How many tokens from ``i`` in the item on equal those from ``j`` in the document on."""
+    powers = np.multiply.accumulate(np.append(np.uint64(1), np.full(max(len(item), len(doc)), _BASE)))
+    in_item, in_doc = (np.append(np.uint64(0), np.cumsum(t.astype(np.uint64) * powers[:len(t)], dtype=np.uint64)) for t in (item, doc))
+    most, size = np.minimum(len(item) - i, len(doc) - j), np.zeros(len(i), np.int64)
+    for step in (1 << k for k in reversed(range(int(most.max(initial=0)).bit_length()))):
+        longer = np.where(size + step <= most, size + step, size)
+        equal = (in_item[i + longer] - in_item[i]) * powers[j] == (in_doc[j + longer] - in_doc[j]) * powers[i]
+        size = np.where(equal, longer, size)
+    return size
+
+
+def _runs(free: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Begin and end of each run of at least ``least`` true values."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], free, [0]]))).tolist()
+    return [(lo, hi) for lo, hi in zip(edges[::2], edges[1::2]) if hi - lo >= least]
+
+
+def tile(item: np.ndarray, doc: np.ndarray, at: np.ndarray, seed: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles (item position, document position, length) of two rows of token ids."""
+    i, j = _match_starts(item, doc, at, seed)
+    heap = list(zip((-_match_sizes(item, doc, i, j)).tolist(), i.tolist(), j.tolist()))
     heapq.heapify(heap)
-    used_item, used_doc, tiles = set(), set(), []
+    free_item, free_doc, tiles = np.ones(len(item), bool), np.ones(len(doc), bool), []
     while heap:
         n, i, j = heapq.heappop(heap)
-        free = [k for k in range(-n) if i + k not in used_item and j + k not in used_doc]
-        if len(free) == -n:
-            tiles.append((i, j, -n))
-            used_item.update(range(i, i - n))
-            used_doc.update(range(j, j - n))
-            continue
-        runs = np.split(free, np.flatnonzero(np.diff(free) > 1) + 1) if free else []
-        for run in runs:
-            if len(run) >= seed:
-                heapq.heappush(heap, (-len(run), i + int(run[0]), j + int(run[0])))
+        n = -n
+        free = free_item[i:i + n] & free_doc[j:j + n] & (item[i:i + n] == doc[j:j + n])
+        if n >= seed and free.all():
+            tiles.append((i, j, n))
+            free_item[i:i + n] = free_doc[j:j + n] = False
+            if not _runs(free_item, seed):
+                break
+        elif free.any():
+            for lo, hi in _runs(free, seed):
+                heapq.heappush(heap, (lo - hi, i + lo, j + lo))
     return tiles
 
 
@@ -65,57 +115,46 @@ class Benchmark:
     """A block of benchmark items with the hashes of all their seeds."""
 
     def __init__(self, items: list[tuple], seed: int, coverage: float):
-        self.seed, self.coverage = seed, coverage
-        texts = [(i, tokens(t)) for i, t in items]
-        self.items = [(i, len(t)) for i, t in texts if len(t) >= seed]
-        self.vocabulary: dict[bytes, int] = {}
-        ids = [[self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in t] for _, t in texts if len(t) >= seed]
+        self.seed, self.coverage, self.vocabulary = seed, coverage, {}
+        texts = [(i, ws) for i, t in items if (ws := tokens(t))]
+        ids = [[self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in ws] for _, ws in texts]
+        self.names, sizes = [i for i, _ in texts], np.array([len(t) for t in ids], np.int64)
         self.ids = np.array([x for t in ids for x in t], np.int64)
-        owner = np.repeat(np.arange(len(ids)), [len(t) for t in ids])
-        place = np.concatenate([np.arange(len(t)) for t in ids] or [np.zeros(0, np.int64)])
-        at = np.flatnonzero(owner[:len(owner) - seed + 1] == owner[seed - 1:]) if ids else np.zeros(0, np.int64)
-        hashes = self._hashes(self.ids, at)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.at = hashes[order], at[order]
-        self.owner, self.place = owner, place
-
-    def _hashes(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(at), np.uint64)
-        for k in range(self.seed):
-            out = out * _BASE + ids[at + k].astype(np.uint64)
-        return out
+        self.owner, self.end = np.repeat(np.arange(len(ids)), sizes), np.cumsum(sizes)
+        self.seeds = {}  # length -> hashes and their places; items shorter than a seed are seeds themselves
+        for k in {min(n, seed) for n in sizes.tolist()}:
+            first, last = self.owner[:len(self.ids) - k + 1], self.owner[k - 1:]
+            at = np.flatnonzero((first == last) & ((k == seed) | (sizes[first] == k)))
+            hashes = _hashes(self.ids, at, k)
+            order = np.argsort(hashes, kind="stable")
+            self.seeds[k] = hashes[order], at[order]
 
     def found(self, text: str | None) -> list[tuple]:
         """(item, tokens covered, tokens, tiles) for each item that the text holds."""
-        ws, k = tokens(text), self.seed
-        if len(ws) < k or not self.items:
-            return []
+        ws, out = tokens(text), []
         ids = np.fromiter(map(self.vocabulary.get, ws, repeat(0)), np.int64, len(ws))
         known = np.cumsum(np.append(0, ids > 0))
-        at = np.flatnonzero(known[k:] - known[:-k] == k)
-        hashes = self._hashes(ids, at)
-        lo, hi = np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right")
-        n = hi - lo
-        if not n.sum():
-            return []
-        doc = np.repeat(at, n)
-        item = self.at[np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())]
-        same = np.all([ids[doc + s] == self.ids[item + s] for s in range(k)], axis=0)
-        doc, item = doc[same], item[same]
-        order = np.argsort(self.owner[item], kind="stable")
-        doc, item = doc[order], item[order]
-        out = []
-        for part in np.split(np.arange(len(item)), np.flatnonzero(np.diff(self.owner[item])) + 1):
-            if not len(part):
+        for k, (hashes, places) in self.seeds.items():
+            at = np.flatnonzero(known[k:] - known[:-k] == k)
+            mine = _hashes(ids, at, k)
+            lo, hi = np.searchsorted(hashes, mine), np.searchsorted(hashes, mine, "right")
+            at, lo, hi = at[hi > lo], lo[hi > lo], hi[hi > lo]
+            if not len(at):
                 continue
-            name, size = self.items[self.owner[item[part[0]]]]
-            places = self.place[item[part]]
-            reach = len(np.unique(places[:, None] + np.arange(k)))  # tiles cannot cover more
-            if reach >= self.coverage * size:
-                tiles = tile(np.stack([places, doc[part]], axis=1), k)
+            lo, first = np.unique(lo, return_index=True)  # each seed once, however often the text has it
+            n = hi[first] - lo
+            met, doc = places[_ranges(lo, n)], np.repeat(at[first], n)
+            met = np.sort(met[np.all([ids[doc + s] == self.ids[met + s] for s in range(k)], axis=0)])
+            owners, first = np.unique(self.owner[met], return_index=True)
+            reach = np.add.reduceat(np.minimum(np.diff(np.append(met, met[-1:] + k)), k), first) if len(met) else []
+            for owner, most in zip(owners.tolist(), reach):  # tiles cannot cover more
+                size = int(np.diff(self.end[owner - 1:owner + 1])[0] if owner else self.end[0])
+                if most < self.coverage * size:
+                    continue
+                tiles = tile(self.ids[self.end[owner] - size:self.end[owner]], ids, at, k)
                 covered = sum(t[2] for t in tiles)
                 if covered >= self.coverage * size:
-                    out.append((name, covered, size, len(tiles)))
+                    out.append((self.names[owner], covered, size, len(tiles)))
         return out
 
 

@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pytest
+
 from editsurge.llm import decontamination as dc
 
 
@@ -21,3 +24,46 @@ def test_reordered_and_partial_passages(spark):
         clean = dc.drop_contaminated(docs, items, block_chars=block)
         assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 5, 7, 8, 9]
     assert dc.find_benchmark_passages(docs, items.limit(0)).count() == 0 and dc.drop_contaminated(docs.limit(0), items).count() == 0
+
+
+def plain_tiles(item, doc, seed):
+    """Mark the longest match of free tokens, the first in the item and then in the document, until none is left."""
+    free_item, free_doc, tiles = [True] * len(item), [True] * len(doc), []
+    while True:
+        best = (seed - 1, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(doc)):
+                n = 0
+                while i + n < len(item) and j + n < len(doc) and item[i + n] == doc[j + n] and free_item[i + n] and free_doc[j + n]:
+                    n += 1
+                if n > best[0]:
+                    best = (n, i, j)
+        n, i, j = best
+        if n < seed:
+            return tiles
+        tiles.append((i, j, n))
+        for k in range(n):
+            free_item[i + k] = free_doc[j + k] = False
+
+
+@pytest.mark.parametrize("letters", [1, 2, 3, 6])
+def test_tiles_equal_a_plain_search(letters):
+    rng = np.random.default_rng(letters)
+    for seed in (1, 2, 4):
+        for _ in range(25):
+            item, doc = rng.integers(1, letters + 1, rng.integers(seed, 14)), rng.integers(0, letters + 2, rng.integers(seed, 40))
+            assert dc.tile(item, doc, np.arange(len(doc) - seed + 1), seed) == plain_tiles(item, doc, seed)
+
+
+def test_short_items_and_scripts_without_spaces():
+    items = [(0, "Paris"), (1, "Mount Everest"), (2, "\u6c34\u662f\u751f\u547d\u4e4b\u6e90\u5417"), (3, "\u6c34"), (4, "na\u00efve caf\u00e9 owners \u2013 who?")]
+    found = lambda text: sorted(hit[0] for hit in dc.Benchmark(items, 4, 0.5).found(text))
+    assert found("in PARIS, on mount everest") == [0, 1] and found("everest mount parisian") == []
+    assert found("\u4ed6\u8bf4\u6c34\u662f\u751f\u547d\u4e4b\u6e90\u5417\u3002") == [2, 3]
+    assert found("a \u201cna\u00efve caf\u00e9\u201d owners who") == [4]
+    assert dc.Benchmark([], 4, 0.5).found("x y z a b") == dc.Benchmark(items, 4, 0.5).found(None) == []
+
+
+def test_repeated_tokens_in_a_very_long_text():
+    block = dc.Benchmark([(k, "no " * 2000 + f"end{k}") for k in range(5)], 4, 0.5)  # 600 million pairs of seeds each
+    assert block.found("no " * 300_000) == [(k, 2000, 2001, 1) for k in range(5)]
