@@ -5,7 +5,9 @@ what a node shows (its text) and of how it shows it (the tags inside) over the h
 its importance: a branch that looks and reads the same on page after page belongs to the
 site, not to the page, and is removed from each of its pages. In an ``article`` or ``main``
 element single blocks are judged, by the information in meeting them there; being in such an
-element adds to their importance, so only what nearly all pages repeat is removed. Branches
+element adds to their importance, so only what nearly all pages repeat counts as the site's. It
+is removed where it stands before or after all of the page's own blocks: what stands between
+them, and headings right before them, are part of the article whatever other pages say. Branches
 whose element or name says what they are (menus, footers, adverts, forms, reader comments and
 the like) are removed from every page, unless they hold the page's article.
 
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,6 +42,7 @@ _RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "noscrip
 _BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
                     " h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th"
                     " thead tr ul".split())
+_HEADING = re.compile(r"/h[1-6][^/]*$")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that are never a page's own text.
 _FOREIGN = frozenset("aside button dialog footer form head menu nav select".split())
@@ -75,9 +79,11 @@ def _settle(found: list[tuple[int, int, tuple]], doubtful: int) -> list[tuple[st
 
 
 def text_blocks(page: str | None) -> list[tuple[str, bool, str, str]]:
-    """The page's own blocks in order: element path, whether in an article, text, tags inside."""
+    """The page's own blocks in order: element path (a hash of all but its last element), whether in an article, text, tags inside."""
     page, at, out = page or "", 0, []
-    stack: list[tuple[str, str, int, int]] = [("", "", _OWN, 0)]  # tag, path, standing, in main (1) or an article (2)
+    # Tag, path, standing, in main (1) or an article (2), place of the block it is in.
+    stack: list[tuple[str, str, int, int, int]] = [("", "", _OWN, 0, 0)]
+    opened: Counter[str] = Counter()
     doubtful = 0
     text: list[str] = []
     inner: list[str] = []
@@ -85,10 +91,14 @@ def text_blocks(page: str | None) -> list[tuple[str, bool, str, str]]:
     def close() -> None:
         words = " ".join("".join(text).split())
         if words:
-            block = next(s for s in reversed(stack) if s[0] in _BLOCKS or not s[0])
+            block = stack[stack[-1][4]]
             out.append((block[2], block[3], (block[1], block[3] > 0, words, " ".join(inner))))
         text.clear(), inner.clear()
 
+    def end_elements(depth: int) -> None:
+        opened.subtract(s[0] for s in stack[depth:])
+        del stack[depth:]
+
     while at < len(page):
         m = _MARKUP.search(page, at)
         piece = page[at:m.start() if m else len(page)]
@@ -103,9 +113,8 @@ def text_blocks(page: str | None) -> list[tuple[str, bool, str, str]]:
         if tag in _BLOCKS:
             close()
         if m[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth:
-                del stack[depth:]
+            if opened[tag] > 0:
+                end_elements(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
             continue
         if tag in _RAW:
             end = _RAW[tag].search(page, at)
@@ -115,12 +124,10 @@ def text_blocks(page: str | None) -> list[tuple[str, bool, str, str]]:
             text.append(" " if tag == "br" else "")
             continue
         if tag == "body":
-            del stack[1:]
-        if tag in ("p", "li"):  # a new one ends the open one
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] in _BLOCKS), 0)
-            if depth and stack[depth][0] == tag:
-                del stack[depth:]
-        _, path, standing, own = stack[-1]
+            end_elements(1)
+        if tag in ("p", "li") and stack[stack[-1][4]][0] == tag:  # a new one ends the open one
+            end_elements(stack[-1][4])
+        _, path, standing, own, block = stack[-1]
         tokens = [re.sub("[-_]+", "-", w) for found in _NAMES.findall(m[3] or "") for w in "".join(found).lower().split()]
         names = {w for token in tokens for w in re.split(r"[^a-z]+", token) if w}
         level = {"main": 1, "article": 2}.get(tag, 0)
@@ -132,10 +139,12 @@ def text_blocks(page: str | None) -> list[tuple[str, bool, str, str]]:
         elif tag not in ("html", "body") and _is_foreign(tag, tokens, own):
             standing = _FOREIGN_TEXT
         if tag in _BLOCKS:
-            path = f"{path}/{'.'.join([tag, *sorted(names)])}"
+            path = f"{_node(path):x}/{'.'.join([tag, *sorted(names)])}"  # as long for any depth
+            block = len(stack)
         else:
             inner.append(tag)
-        stack.append((tag, path, standing, own))
+        stack.append((tag, path, standing, own, block))
+        opened[tag] += 1
     close()
     return _settle(out, doubtful)
 
@@ -191,6 +200,17 @@ def site_branches(pages: DataFrame, url: str = "url", page: str = "html", least_
     return materialize(branches.unionByName(blocks).groupBy("host").agg(F.collect_set("node").alias("nodes")), "site-branches")
 
 
+def _without_site_blocks(blocks: list[tuple[str, str]], low: frozenset[int]) -> list[str]:
+    """Texts of an article's blocks (path, text) from its first own one, with the headings right before it, to its last."""
+    own = [k for k, (path, text) in enumerate(blocks) if _node(path, text) not in low]
+    if not own:
+        return []
+    first = own[0]
+    while first and _HEADING.search(blocks[first - 1][0]):
+        first -= 1
+    return [text for _, text in blocks[first:own[-1] + 1]]
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url: str = "url", page: str = "html", **options) -> DataFrame:
     """``id``, ``url`` and ``text`` of every page: its blocks, one to a line."""
     branches = site_branches(pages, url, page, **options)
@@ -200,8 +220,9 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url: str = "url
             texts = []
             for source, site in zip(b.column(2), b.column(3).to_pylist()):
                 blocks, low = text_blocks(source.as_py()), frozenset(site or ())
-                whole = [text for _, own, text, _ in blocks if own]
-                kept = [text for path, own, text, _ in blocks if own and _node(path, text) not in low] if low else whole
+                article = [(path, text) for path, own, text, _ in blocks if own]
+                whole = [text for _, text in article]
+                kept = _without_site_blocks(article, low) if low else whole
                 if 10 * sum(map(len, kept)) <= sum(map(len, whole)):
                     rest = [text for path, own, text, _ in blocks if not own and _node(path) not in low]
                     kept = max(whole, rest, key=lambda texts: sum(map(len, texts)))

@@ -42,3 +42,19 @@ def test_what_a_site_repeats_in_its_articles_is_removed(spark):
     assert [got[i] for i in range(8)] == [f"Text number {i}" for i in range(8)]
     assert [got[10 + i] for i in range(8)] == [f"Title\n{story}\nRead {i} times" for i in range(8)]
     assert [got[20 + i] for i in range(8)] == [f"Long text number {i}" for i in range(8)]
+
+
+def test_headings_and_blocks_between_an_articles_own_stay(spark):
+    # A made-up site whose articles share headings, a line in their middle, and a box before and after them.
+    pages = [f"<article><p>Share this</p><h2>Abstract</h2><p>Finding {i}</p><p>No funding was received.</p><h2>References</h2><p>Book {i * 3}</p>"
+             "<h3>Letter</h3><p>Get our letter</p></article>" for i in range(40)]
+    table = spark.createDataFrame([(i, "http://journal/", p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    got = {r.id: r.text for r in webtext.extract_main_text(table).collect()}
+    assert got == {i: f"Abstract\nFinding {i}\nNo funding was received.\nReferences\nBook {i * 3}" for i in range(40)}
+
+
+def test_deeply_nested_markup():
+    n = 60_000
+    for page in ("<div>x" * n, "<b><p>x" * n, "<b>" * n + "</i>x" * n, "<b>" * n + "<p>x" * n):
+        blocks = webtext.text_blocks(page)
+        assert sum(len(b[2].replace(" ", "")) for b in blocks) == n and max(len(b[0]) for b in blocks) < 40
