@@ -34,6 +34,11 @@ def test_every_close_pair_meets_at_an_anchor(spark):
     assert got == want and len(want) > 200
 
 
+def test_copies_at_anchors_are_never_broadcast(spark):
+    plan = simhash.linked_fingerprints(spark.range(9).withColumnRenamed("id", "fingerprint"))._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_groups_equal_brute_force_with_odd_rows(spark):
     rng = random.Random(5)
     base = " ".join(rng.choice("abcdefgh") * rng.randint(1, 4) for _ in range(300))
