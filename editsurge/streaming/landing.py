@@ -47,7 +47,8 @@ def append_new(batch: DataFrame, table: str, key: str = "meta_id") -> None:
             rows_new = rows.join(present, key, "left_anti")
         else:
             rows_new = rows
-        rows_new.write.mode("append").partitionBy(PARTITION).parquet(table)
+        # Ranges of hour and key: a task writes to few hours, and a busy hour is shared by many tasks.
+        rows_new.repartitionByRange(PARTITION, key).write.mode("append").partitionBy(PARTITION).parquet(table)
     finally:
         rows.unpersist()
 

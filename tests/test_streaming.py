@@ -75,6 +75,21 @@ def test_landing_survives_restarts_and_redeliveries(spark):
     assert landing.landed_table(spark, table, sf.REVISION_CREATE).count() == 41
 
 
+def test_landed_hours_are_few_files(spark):
+    table = f"{tempfile.mkdtemp(prefix='editsurge-stream-')}/table"
+    hour = F.timestamp_seconds(F.col("id") % 24 * 3600)
+    rows = spark.range(0, 4000, 1, 8).select(F.col("id").cast("string").alias("meta_id"), hour.alias(landing.PARTITION))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as within a stream
+    try:
+        for _ in range(2):
+            landing.append_new(rows, table)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    landed = spark.read.parquet(table)
+    assert landed.count() == 4000 and len(landed.inputFiles()) <= 24 + 8
+
+
 def test_hot_cells_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="editsurge-stream-")
     src = _write_log(_raw(spark), f"{root}/log", files=4)
