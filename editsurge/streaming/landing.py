@@ -3,7 +3,8 @@
 A feed arrives as files of raw messages (``log_offset``, ``log_partition``,
 ``received_at``, ``payload``) in a directory; each micro-batch is parsed, filtered and
 flattened by the same stateless function as a batch backfill, then appended to a
-Parquet table partitioned by event hour.
+Parquet table partitioned by event hour. A micro-batch takes files up to a number of bytes
+(or a number of files, if asked), so the number of triggers follows the size of the feed.
 
 The sink is idempotent: before appending, a batch is anti-joined on ``meta_id`` with the
 rows already landed in the hours it touches (partition-pruned). A redelivered message
@@ -29,6 +30,15 @@ RAW_SCHEMA = T.StructType([
 
 PARTITION = "event_hour"
 
+#: Bytes of message files read at a time; a larger file is read whole.
+TRIGGER_BYTES = 1 << 30
+
+
+def raw_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The raw messages of a feed's files, ``TRIGGER_BYTES`` or ``files_per_trigger`` files at a time."""
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", TRIGGER_BYTES)
+    return spark.readStream.schema(RAW_SCHEMA).option(*limit).parquet(source_dir)
+
 
 def append_new(batch: DataFrame, table: str, key: str = "meta_id") -> None:
     """Append rows whose ``key`` is not yet in the table (only the touched hours are read)."""
@@ -54,18 +64,16 @@ def append_new(batch: DataFrame, table: str, key: str = "meta_id") -> None:
 
 
 def landing_stream(spark: SparkSession, source_dir: str, feed: str, domain: str, since: str | None = None,
-                   files_per_trigger: int = 1) -> DataFrame:
+                   files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of landed rows (not yet deduplicated) of one feed."""
-    raw = (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-           .parquet(source_dir))
-    rows = sf.land_rows(raw, feed, domain)
+    rows = sf.land_rows(raw_stream(spark, source_dir, files_per_trigger), feed, domain)
     if since is not None:
         rows = rows.where(F.col("meta_dt") >= utc_literal(since))
     return rows.withColumn(PARTITION, hour_floor(F.col("meta_dt")))
 
 
 def start_landing(spark: SparkSession, source_dir: str, feed: str, table: str, checkpoint: str, domain: str,
-                  since: str | None = None, files_per_trigger: int = 1, available_now: bool = True):
+                  since: str | None = None, files_per_trigger: int | None = None, available_now: bool = True):
     """Start the landing query of one feed; returns the ``StreamingQuery``."""
     stream = landing_stream(spark, source_dir, feed, domain, since, files_per_trigger)
     writer = (stream.writeStream.foreachBatch(lambda df, _id: append_new(df, table))

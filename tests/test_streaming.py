@@ -90,6 +90,15 @@ def test_landed_hours_are_few_files(spark):
     assert landed.count() == 4000 and len(landed.inputFiles()) <= 24 + 8
 
 
+def test_a_trigger_takes_files_by_their_size(spark):
+    root = tempfile.mkdtemp(prefix="editsurge-stream-")
+    src = _write_log(_raw(spark), f"{root}/log", files=6)
+    q = landing.start_landing(spark, src, sf.REVISION_CREATE, f"{root}/table", f"{root}/ckpt", DOMAIN)
+    q.awaitTermination()
+    assert [p["numInputRows"] > 0 for p in q.recentProgress].count(True) == 1
+    assert landing.landed_table(spark, f"{root}/table", sf.REVISION_CREATE).count() == 41
+
+
 def test_hot_cells_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="editsurge-stream-")
     src = _write_log(_raw(spark), f"{root}/log", files=4)
