@@ -30,7 +30,7 @@ def ingest(spark: SparkSession, tables: str, feed: str, domain: str = C.WIKI_DOM
     """Land one feed continuously (to the end of the input) and return the table."""
     root = fresh_dir(spark, f"landing/{feed}")
     src = _feed_files(tables, feed)
-    q = landing.start_landing(spark, src, feed, f"{root}/table", f"{root}/checkpoint", domain, files_per_trigger=2)
+    q = landing.start_landing(spark, src, feed, f"{root}/table", f"{root}/checkpoint", domain)
     q.awaitTermination()
     return landing.landed_table(spark, f"{root}/table", feed)
 
