@@ -73,8 +73,7 @@ def resume_feed_after_restart(spark: SparkSession, tables: str, now: str = C.LIV
                                   since=since, files_per_trigger=1, available_now=True)
         _wait_batches(q, 1)
         q.stop()
-    q = landing.start_landing(spark, src, sf.REVISION_CREATE, table, ckpt, C.WIKI_DOMAIN, since=since,
-                              files_per_trigger=1, available_now=True)
+    q = landing.start_landing(spark, src, sf.REVISION_CREATE, table, ckpt, C.WIKI_DOMAIN, since=since)
     q.awaitTermination()
     return spark.read.parquet(table).select("meta_id", "meta_dt", "rev_id")
 
