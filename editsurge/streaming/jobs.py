@@ -82,7 +82,7 @@ def stream_hot_pages(spark: SparkSession, tables: str, lateness: str = "4 hours"
     """Hot (hour, page) cells of the landed revision stream, emitted once their hour is final."""
     root = fresh_dir(spark, "hot-cells")
     src = _feed_files(tables, sf.REVISION_CREATE)
-    rows = landing.landing_stream(spark, src, sf.REVISION_CREATE, C.WIKI_DOMAIN, files_per_trigger=2)
+    rows = landing.landing_stream(spark, src, sf.REVISION_CREATE, C.WIKI_DOMAIN)
     hot = hot_cells.hot_cells_stream(rows, lateness, C.MIN_EDITS, C.MIN_USERS)
     out = f"{root}/hot"
     q = (hot.writeStream.format("parquet").outputMode("append").option("path", out)
