@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editsurge.functions.stats import sigmoid
@@ -35,6 +35,11 @@ def _numeric(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols})
 
 
+def feature_array(features) -> Column:
+    """The features as tree models see them: doubles, 0 where missing."""
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
+
+
 def _logit_from_probability(p):
     q = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
     return F.log(q / (1 - q))

@@ -1,7 +1,7 @@
 """Grid search over fold assignments, with every metric recorded per fold.
 
-Every (grid point, fold) fit is a distributed MLlib (or NumPy-in-tasks) job on cached
-fold tables; fits run concurrently from a small thread pool, and each is scored by one
+Every fit is a distributed MLlib (or NumPy-in-tasks) job on written fold tables, one for each
+fold and grid point, or one for each fold and all random forests inside the largest; fits run concurrently from a small thread pool, and each is scored by one
 aggregate of confusion counts. Only those counts (four numbers per fit) reach the
 driver, where they become a DataFrame of fold scores.
 """
@@ -16,8 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from editsurge.ml.forest import nested_counts
 from editsurge.ml.metrics import METRICS, metrics_from_counts
-from editsurge.ml.models import SCALED_FAMILIES, Model, fit_model, fit_scaler
+from editsurge.ml.models import SCALED_FAMILIES, Model, feature_array, fit_model, fit_scaler
 from editsurge.session import materialize
 
 
@@ -79,19 +80,31 @@ def cross_validate(points: list[tuple[str, dict]], fold_tables, seed: int, paral
     """(point, fold, tn, fp, fn, tp) of every (family, parameters) point, fitted on each fold's training rows.
 
     Scalers are fitted once for each fold and kind of scaling and shared by the points that use them.
+    Random forests that differ in depth and number of trees only are scored from one fit of the largest.
     """
     kinds = sorted({params.get("scale", "standard") for family, params in points if family in SCALED_FAMILIES})
+    groups: dict[tuple, list[int]] = {}
+    for g, (family, params) in enumerate(points):
+        # A single tree sees all rows and features, so it is no part of a larger forest.
+        alone = family != "random_forest" or not {"max_depth", "n_estimators"} <= set(params)
+        groups.setdefault((g,) if alone else ("forest", params["n_estimators"] == 1), []).append(g)
 
     def run(job):
-        g, f, train, test = job
-        family, params = points[g]
-        model = fit_model(train, family, params, seed, scaler=scalers.get((f, params.get("scale", "standard"))))
-        return (g, f, *counts_of(model.transform(test)).values())
+        members, f, train, test = job
+        family, params = points[members[0]]
+        if len(members) == 1:
+            model = fit_model(train, family, params, seed, scaler=scalers.get((f, params.get("scale", "standard"))))
+            return [(members[0], f, *counts_of(model.transform(test)).values())]
+        sizes = [(points[g][1]["max_depth"], points[g][1]["n_estimators"]) for g in members]
+        largest = {"max_depth": max(d for d, _ in sizes), "n_estimators": max(n for _, n in sizes)}
+        model = fit_model(train, family, largest, seed)
+        return [(g, f, *counts) for g, counts in zip(members, nested_counts(model, test, feature_array(model.features), sizes))]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         wanted = [(f, kind, train) for f, train, _ in fold_tables for kind in kinds]
         scalers = dict(pool.map(lambda w: ((w[0], w[1]), fit_scaler(w[2], w[1])), wanted))
-        return list(pool.map(run, [(g, f, train, test) for g in range(len(points)) for f, train, test in fold_tables]))
+        jobs = [(members, f, train, test) for members in groups.values() for f, train, test in fold_tables]
+        return sorted(itertools.chain.from_iterable(pool.map(run, jobs)))
 
 
 def rank_points(fold_scores: DataFrame, metric: str) -> DataFrame:

@@ -47,6 +47,22 @@ def test_beats_majority_and_round_trips(spark, family, params, tmp_path):
     assert a == b
 
 
+def test_smaller_forests_are_scored_from_one_fit_of_the_largest(spark, monkeypatch):
+    df = _table(spark, 200).withColumn("target", F.when(F.col("sheet_row") % 5 == 0, 1 - F.col("target")).otherwise(F.col("target"))).cache()
+    train, test = df.where("sheet_row < 120").coalesce(1), df.where("sheet_row >= 120")
+    # One tree sees all rows and features, so a fit with each depth is the same tree, cut.
+    grid = [{"max_depth": d, "n_estimators": 1} for d in (1, 2, 4, 6)]
+    alone = [tuple(search.counts_of(fit_model(train, "random_forest", p, 7).transform(test)).values()) for p in grid]
+    fits = []
+    monkeypatch.setattr(search, "fit_model", lambda *a, **k: fits.append(a[2]) or fit_model(*a, **k))
+    found = search.cross_validate([("random_forest", p) for p in grid], [(0, train, test)], 7)
+    assert found == [(g, 0, *counts) for g, counts in enumerate(alone)] and len(set(alone)) > 1 and fits == [grid[-1]]
+    larger = [{"max_depth": d, "n_estimators": n} for d in (2, 5) for n in (5, 20)]
+    found = search.cross_validate([("random_forest", p) for p in larger], [(0, train, test)], 7)
+    whole = search.counts_of(fit_model(train, "random_forest", larger[-1], 7).transform(test))
+    assert found[-1] == (3, 0, *whole.values()) and [sum(r[2:]) for r in found] == [80] * 4 and len(fits) == 2
+
+
 def test_importances_sum_to_one_and_skip_constants(spark):
     df = _table(spark).withColumn("page_ent_cur", F.lit(0.5))
     model = fit_model(df, "random_forest", {"max_depth": 3, "n_estimators": 10}, seed=1)
