@@ -118,8 +118,7 @@ def stream_rescore_horizon(spark: SparkSession, tables: str, hours: int = C.HORI
     parts = []
     for f in sf.FEEDS:
         src = _feed_files(tables, f)
-        parts.append(spark.readStream.schema(landing.RAW_SCHEMA).option("maxFilesPerTrigger", 2).parquet(src)
-                     .withColumn("feed", F.lit(f)))
+        parts.append(landing.raw_stream(spark, src).withColumn("feed", F.lit(f)))
     stream = parts[0].unionByName(parts[1]).unionByName(parts[2])
     items_dir = f"{root}/items"
 
