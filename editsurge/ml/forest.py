@@ -20,15 +20,43 @@ from editsurge.session import fresh_dir
 BLOCK = 500
 
 
-class Nodes:
-    """All nodes of a forest in arrays, and each node's class shares under every depth limit."""
+class Trees:
+    """All nodes of an ensemble in arrays; a leaf is its own child."""
 
-    def __init__(self, table: dict[str, np.ndarray], depths: list[int]):
+    def __init__(self, table: dict[str, np.ndarray]):
         self.feature, self.threshold = table["feature"], table["threshold"]
         self.roots = np.flatnonzero(table["id"] == 0)
         first = np.repeat(self.roots, np.diff(np.append(self.roots, len(table["id"]))))
-        inner, here = table["left"] >= 0, np.arange(len(first))
-        self.left, self.right = (np.where(inner, first + table[side], here) for side in ("left", "right"))
+        self.inner, here = table["left"] >= 0, np.arange(len(first))
+        self.left, self.right = (np.where(self.inner, first + table[side], here) for side in ("left", "right"))
+
+    def walk(self, x: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+        """The node that each row has reached in each tree, at the root and after every level."""
+        at, row = np.tile(self.roots, (len(x), 1)), np.arange(len(x))[:, None]
+        yield at
+        for _ in range(depth):
+            at = np.where(x[row, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+            yield at
+
+
+class Boosted(Trees):
+    """Boosted trees, whose values add up to half the log odds of class 1."""
+
+    def __init__(self, table: dict[str, np.ndarray], depth: int):
+        super().__init__(table)
+        self.depth, self.value = depth, table["total"] / table["weight"]
+
+    def lead(self, x: np.ndarray) -> np.ndarray:
+        *_, leaf = self.walk(x, self.depth)
+        return np.tanh(self.value[leaf].sum(1))
+
+
+class Nodes(Trees):
+    """The nodes of a forest, and each node's class shares under every depth limit."""
+
+    def __init__(self, table: dict[str, np.ndarray], depths: list[int]):
+        super().__init__(table)
+        inner = self.inner
         levels = [self.roots]
         for _ in range(max(depths)):
             above = levels[-1][inner[levels[-1]]]
@@ -51,11 +79,8 @@ class Nodes:
 
     def predict(self, x: np.ndarray, points: list[tuple[int, int]]) -> np.ndarray:
         """Class of every row (second axis) by each (depth, number of trees)."""
-        at, out = np.tile(self.roots, (len(x), 1)), np.zeros((len(points), len(x)), bool)
-        row = np.arange(len(x))[:, None]
-        for depth in range(max(d for d, _ in points) + 1):
-            if depth:
-                at = np.where(x[row, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+        out = np.zeros((len(points), len(x)), bool)
+        for depth, at in enumerate(self.walk(x, max(d for d, _ in points))):
             if depth in self.shares:
                 zeros, ones = (s[at].cumsum(1) for s in self.shares[depth])
                 for k, (d, trees) in enumerate(points):
@@ -63,9 +88,25 @@ class Nodes:
                         out[k] = ones[:, trees - 1] > zeros[:, trees - 1]
         return out
 
+    def lead(self, x: np.ndarray) -> np.ndarray:
+        """By how much the share of class 1 exceeds that of class 0 in the whole forest, from -1 to 1."""
+        depth = max(self.shares)
+        *_, leaf = self.walk(x, depth)
+        zeros, ones = (s[leaf].cumsum(1)[:, -1] for s in self.shares[depth])
+        return (ones - zeros) / (ones + zeros)
+
+
+def forest_table(nodes: pa.Table) -> dict[str, np.ndarray]:
+    """The nodes of a forest grown in tasks, with the weight of each class."""
+    table = {c: nodes[c].to_numpy() for c in nodes.column_names}
+    zeros, ones = table["weight"] - table["total"], table["total"]
+    return table | {"zeros": zeros, "ones": ones, "prediction": (ones > zeros).astype(float)}
+
 
 def read_nodes(model, spark, depths: list[int]) -> Nodes:
-    """The nodes of a fitted MLlib forest, read from its saved form; their number is bounded by its depth and trees."""
+    """The nodes of a fitted forest, an MLlib one's read from its saved form; their number is bounded by its depth and trees."""
+    if hasattr(model, "nodes"):
+        return Nodes(forest_table(model.nodes), depths)
     path = fresh_dir(spark, "forest-nodes")
     model.jmodel.write().save(path)
     n = F.col("nodeData")

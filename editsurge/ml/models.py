@@ -1,7 +1,8 @@
 """Model families on one interface: fit on a DataFrame of features, score any DataFrame
 that has the feature columns, save with the feature order, load without refitting.
 
-- ``random_forest`` and ``boosted_trees``: MLlib trees on the raw features.
+- ``random_forest`` and ``boosted_trees``: trees on the raw features, grown inside tasks that
+  hold all training rows (``editsurge.ml.trees``) or, where these are too many, by MLlib.
 - ``linear_svc``: compressed features, scaled by figures of the training rows, then a linear
   SVM with the hinge or squared hinge loss (``editsurge.ml.svm``).
 - ``mlp``: compressed and scaled features into a small net trained in mini-batches, positives
@@ -17,6 +18,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editsurge.functions.stats import sigmoid
-from editsurge.ml import net, scaling, svm
+from editsurge.ml import forest, net, scaling, svm, trees
 from editsurge.operators.features import FEATURES, compress_features, compressed
 
 SCALED_FAMILIES = ["linear_svc", "mlp"]
@@ -103,7 +105,47 @@ class TreeModel(Model):
         return list(self.jmodel.featureImportances().toArray())
 
 
-def _fit_trees(train: DataFrame, family: str, params: dict, seed: int, features=FEATURES) -> TreeModel:
+class NodeTableModel(Model):
+    """A tree ensemble held as the table of its nodes."""
+
+    def __init__(self, nodes: pa.Table, family: str, max_depth: int, features=FEATURES):
+        super().__init__(features)
+        self.nodes, self.family, self.max_depth = nodes, family, max_depth
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        if self.family == "random_forest":
+            ensemble = forest.Nodes(forest.forest_table(self.nodes), [self.max_depth])
+        else:
+            ensemble = forest.Boosted({c: self.nodes[c].to_numpy() for c in self.nodes.column_names}, self.max_depth)
+
+        @F.arrow_udf("double")
+        def lead(x: pa.Array) -> pa.Array:
+            x = x.flatten().to_numpy().reshape(len(x), -1)
+            return pa.array(np.concatenate([np.zeros(0), *[ensemble.lead(x[lo:lo + forest.BLOCK]) for lo in range(0, len(x), forest.BLOCK)]]))
+
+        return (df.withColumn("_lead", lead(feature_array(self.features)))
+                .withColumn("probability", (1 + F.col("_lead")) / 2).withColumn("prediction", (F.col("_lead") > 0).cast("int"))
+                .withColumn("logit", _logit_from_probability(F.col("probability"))).drop("_lead"))
+
+    def extra_meta(self) -> dict:
+        return {"max_depth": self.max_depth}
+
+    def _save(self, path: str) -> None:
+        SparkSession.getActiveSession().createDataFrame(self.nodes, trees.NODES).coalesce(1).write.mode("overwrite").parquet(f"{path}/nodes")
+
+    def feature_importances(self):
+        return trees.importances(self.nodes, len(self.features), by_tree=self.family == "random_forest")
+
+
+def _fit_trees(train: DataFrame, family: str, params: dict, seed: int, features=FEATURES) -> Model:
+    if 0 < train.count() <= trees.TASK_ROWS:
+        count, depth = int(params.get("n_estimators", 100)), int(params.get("max_depth", 5 if family == "random_forest" else 3))
+        nodes = trees.fit_in_tasks(train, feature_array(features), family, count, depth, float(params.get("learning_rate", 0.3)), seed)
+        return NodeTableModel(nodes, family, depth, features)
+    return _fit_mllib_trees(train, family, params, seed, features)
+
+
+def _fit_mllib_trees(train: DataFrame, family: str, params: dict, seed: int, features=FEATURES) -> TreeModel:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     if family == "random_forest":
         clf = RandomForestClassifier(labelCol="target", featuresCol="features", seed=seed,
@@ -200,6 +242,8 @@ def load_model(spark: SparkSession, path: str) -> Model:
     """Load a model saved by ``Model.save``, without refitting."""
     meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
     family, features = meta["family"], meta["features"]
+    if "max_depth" in meta:
+        return NodeTableModel(trees.in_order(spark.read.parquet(f"{path}/nodes")), family, meta["max_depth"], features)
     if family in ("random_forest", "boosted_trees"):
         jvm = spark.sparkContext._jvm
         cls = jvm

@@ -85,7 +85,7 @@ def cross_validate(points: list[tuple[str, dict]], fold_tables, seed: int, paral
     kinds = sorted({params.get("scale", "standard") for family, params in points if family in SCALED_FAMILIES})
     groups: dict[tuple, list[int]] = {}
     for g, (family, params) in enumerate(points):
-        # A single tree sees all rows and features, so it is no part of a larger forest.
+        # A single tree chooses among all features, so it is no part of a larger forest.
         alone = family != "random_forest" or not {"max_depth", "n_estimators"} <= set(params)
         groups.setdefault((g,) if alone else ("forest", params["n_estimators"] == 1), []).append(g)
 
