@@ -82,12 +82,15 @@ def fit_net(rows: DataFrame, x: Column, y: Column, inputs: int, seed: int, hidde
     rows = rows.withColumn("shard", F.pmod("spot", F.lit(shards)).cast("int"))
     weights = starting_weights(sizes, seed)
     state = np.concatenate([weights, np.zeros(2 * len(weights) + 1)])
-    for turn in range(passes):
+    step = passes if shards == 1 else 1  # a single shard has no others to be averaged with between passes
+    for turn in range(0, passes, step or 1):
         def train(shard):
             shard = shard.sort_by("spot")
             data = shard["x"].combine_chunks().flatten().to_numpy().reshape(-1, inputs)
             number = shard["shard"][0].as_py()
-            after = _train_pass(state, sizes, data, shard["y"].to_numpy(), [seed, turn, number], batch_size, rate, dropout, pos_weight)
+            after = state
+            for k in range(turn, turn + step):
+                after = _train_pass(after, sizes, data, shard["y"].to_numpy(), [seed, k, number], batch_size, rate, dropout, pos_weight)
             return pa.table({"shard": pa.array([number], pa.int32()), "n": pa.array([shard.num_rows], pa.int64()), "state": pa.array([after.tolist()])})
 
         trained = rows.groupBy("shard").applyInArrow(train, "shard int, n bigint, state array<double>")

@@ -113,6 +113,17 @@ def test_hinge_reaches_the_least_objective(spark, c):
     assert 0.5 * w @ w + c * np.maximum(0, 1 - y * (x @ w)).sum() == pytest.approx(least_hinge_objective(x, y, c), rel=1e-2, abs=c * 40 * 5e-4)
 
 
+@pytest.mark.parametrize("loss", ["hinge", "squared_hinge"])
+def test_svm_takes_the_same_steps_in_one_task_and_in_many(spark, monkeypatch, loss):
+    df, sc = spark.range(60).selectExpr("id % 7 / 7 AS a", "id % 5 / 5 AS b", "int(id % 7 + id % 3 > 4) AS target"), spark.sparkContext
+    sc.setJobGroup(f"svm {loss}", "one fit")
+    one = svm.fit_svm(df, ["a", "b"], loss=loss)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(sc.statusTracker().getJobIdsForGroup(f"svm {loss}")) <= 4
+    monkeypatch.setattr(svm, "TASK_ROWS", 59)
+    assert svm.fit_svm(df, ["a", "b"], loss=loss) == pytest.approx(one, abs=1e-6)
+
+
 def test_net_gradient_is_the_slope_of_its_loss():
     rng, sizes = np.random.default_rng(0), [3, 4, 4, 1]
     w, x, y = net.starting_weights(sizes, 1), rng.normal(size=(9, 3)), rng.integers(0, 2, 9).astype(float)
